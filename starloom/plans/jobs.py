@@ -554,11 +554,14 @@ def land_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_cleaning_audit(spark: SparkSession, root: str) -> DataFrame:
-    """The cleaning audit kept by a streaming query over the raw trip files."""
+    """The cleaning audit kept by a streaming query over the raw trip files.
+
+    A ``trip_records.parquet`` folder is streamed as it is; a single file is
+    streamed from its folder with a file-name filter.
+    """
     work = shared_folder(spark, "stream-audit")
+    path = f"{root.rstrip('/')}/trip_records.parquet"
+    source, glob = (path, None) if files.is_folder(spark, path) else (root, "trip_records.parquet")
     return stream_audit.run_stream_audit(
-        spark,
-        f"{root.rstrip('/')}/trip_records.parquet",
-        f"{work}/audit",
-        f"{work}/checkpoint",
+        spark, source, f"{work}/audit", f"{work}/checkpoint", file_glob=glob
     )

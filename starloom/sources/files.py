@@ -64,6 +64,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isDirectory())
+
+
 def land_snapshot(df: DataFrame, root: str, now: dt.datetime | None = None, multi_line: bool = False) -> str:
     """Write ``df`` as a new CSV snapshot under ``root``; returns the snapshot path.
 

@@ -37,16 +37,20 @@ def run_stream_audit(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     speed_limit: float = trips.SPEED_LIMIT_MPH,
+    file_glob: str | None = None,
 ) -> DataFrame:
-    """Process every Parquet file now under ``source`` that the checkpoint has not seen.
+    """Process every Parquet file now in folder ``source`` that the checkpoint has not seen.
 
-    Runs until caught up, then stops; calling it again with the same
-    ``checkpoint`` after more files arrived resumes from the saved offsets and
-    state. Returns the audit as last written to ``output``.
+    ``file_glob`` keeps only matching file names. Runs until caught up, then
+    stops; calling it again with the same ``checkpoint`` after more files
+    arrived resumes from the saved offsets and state. Returns the audit as last
+    written to ``output``.
     """
     reader = spark.readStream.schema(TRIP_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     counters = audit_counters(reader.parquet(source), speed_limit)
 
     def replace(batch: DataFrame, _batch_id: int) -> None:
