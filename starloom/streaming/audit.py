@@ -4,8 +4,11 @@ Each row is judged on its own values, so the audit is a global aggregate of
 per-row flags: a streaming aggregation whose state is a handful of counters.
 Progress and state live in the checkpoint folder, so a query stopped and
 restarted from it counts no row twice and misses none. Every micro-batch
-replaces a one-row result table in the output folder; the final table equals
-the batch audit over the same rows, whatever the batch boundaries or order.
+appends its complete counters row, tagged with the batch id, to the output
+folder; the newest batch's row is the audit so far and equals the batch audit
+over the same rows, whatever the batch boundaries or order. Nothing is ever
+deleted, and a batch that is run again after a failure only appends an
+identical copy of its row.
 """
 
 from __future__ import annotations
@@ -17,6 +20,8 @@ from starloom.operators import cleaning
 from starloom.plans import trips
 from starloom.plans.trips import IMPUTED_COLUMNS, TRIP_SCHEMA
 
+BATCH_COLUMN = "batch_id"
+
 
 def audit_counters(stream: DataFrame, speed_limit: float = trips.SPEED_LIMIT_MPH) -> DataFrame:
     """One streaming aggregate row of the counters behind the six audit steps."""
@@ -53,15 +58,25 @@ def run_stream_audit(
         reader = reader.option("pathGlobFilter", file_glob)
     counters = audit_counters(reader.parquet(source), speed_limit)
 
-    def replace(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")).write.mode("append").parquet(output)
 
     query = (
         counters.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(replace)
+        .foreachBatch(append)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return counters_to_audit(spark.read.parquet(output), speed_limit)
+    return counters_to_audit(newest_counters(spark.read.parquet(output)), speed_limit)
+
+
+def newest_counters(written: DataFrame) -> DataFrame:
+    """The counters row of the newest batch; copies from a repeated batch collapse."""
+    newest = written.agg(F.max(BATCH_COLUMN).alias("_newest"))
+    return (
+        written.join(F.broadcast(newest), F.col(BATCH_COLUMN) == F.col("_newest"))
+        .drop("_newest", BATCH_COLUMN)
+        .distinct()
+    )
