@@ -59,15 +59,19 @@ def lookup(
     on: str | None = None,
     out: str | None = None,
     what: str = "lookup table",
+    checked: bool = False,
 ) -> DataFrame:
     """Add the surrogate key of ``dim`` matching ``df[on]`` exactly, NULL matching NULL.
 
     ``dim`` holds ``natural_key`` and ``id_name``. No match gives NULL and the row
     count never changes. ``out`` names the added column (default ``id_name``).
+    ``checked=True`` says ``dim`` already came from :func:`checked_lookup_side`,
+    so a table looked up for several roles is profiled once.
     """
     on = on or natural_key
     out = out or id_name
-    side = checked_lookup_side(dim.select(natural_key, id_name), natural_key, what)
+    pair = dim.select(natural_key, id_name)
+    side = pair if checked else checked_lookup_side(pair, natural_key, what)
     right = side.select(F.col(natural_key).alias("_lk_key"), F.col(id_name).alias(out))
     cond: Column = df[on].eqNullSafe(right["_lk_key"])
     return df.join(right, cond, "left").drop("_lk_key")

@@ -11,6 +11,7 @@ re-running a stage after a lost executor gives the same ids.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,11 +48,32 @@ def _number_in_buckets(bucketed: DataFrame, order: list[Column], id_name: str, c
     )
 
 
+@dataclass(frozen=True)
+class KeyRange:
+    """Smallest and largest order key and the row count (NULL keys included)."""
+
+    lo: int | None
+    hi: int | None
+    n: int
+
+
+def key_range_columns(order_col: str) -> list[Column]:
+    """Aggregate columns ``lo``, ``hi``, ``n`` that :func:`key_range_of` reads."""
+    key = F.col(order_col)
+    return [F.min(key).alias("lo"), F.max(key).alias("hi"), F.count(F.lit(1)).alias("n")]
+
+
+def key_range_of(row) -> KeyRange:
+    lo, hi = row["lo"], row["hi"]
+    return KeyRange(None if lo is None else int(lo), None if hi is None else int(hi), int(row["n"] or 0))
+
+
 def sequential_ids(
     df: DataFrame,
     order_col: str,
     id_name: str,
     rows_per_bucket: int = SINGLE_TASK_ROWS,
+    key_range: KeyRange | None = None,
 ) -> DataFrame:
     """Number rows 1..N without gaps in ascending ``order_col`` (integral, unique).
 
@@ -61,16 +83,16 @@ def sequential_ids(
     count alone would ask for, so uneven keys still give small buckets, and the
     bucket count is capped at ``MAX_BUCKETS`` so the offsets table stays
     broadcastable. NULL keys come last. One small aggregate job reads the key
-    range first; the bounds are then fixed literals, so recomputing a lost stage
-    gives the same ids.
+    range first, unless the caller already has it as ``key_range`` (from
+    :func:`key_range_columns` in an aggregate it runs anyway); the bounds are
+    then fixed literals, so recomputing a lost stage gives the same ids.
     """
     key = F.col(order_col)
-    stats = df.agg(
-        F.min(key).alias("lo"), F.max(key).alias("hi"), F.count(F.lit(1)).alias("n")
-    ).first()
-    n = int(stats["n"] or 0)
-    lo = int(stats["lo"]) if stats["lo"] is not None else 0
-    hi = int(stats["hi"]) if stats["hi"] is not None else 0
+    if key_range is None:
+        key_range = key_range_of(df.agg(*key_range_columns(order_col)).first())
+    n = key_range.n
+    lo = key_range.lo if key_range.lo is not None else 0
+    hi = key_range.hi if key_range.hi is not None else 0
     wanted = max(1, math.ceil(n / rows_per_bucket)) * OVERSPLIT
     buckets = max(1, min(MAX_BUCKETS, wanted, hi - lo + 1))
     width = max(1, math.ceil((hi - lo + 1) / buckets))

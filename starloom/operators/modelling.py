@@ -57,14 +57,21 @@ def dedupe_keep_first(
 ) -> DataFrame:
     """One row per ``key``, taking ``values`` from the key's first row in ``order``.
 
-    ``min_by`` over a struct of the order columns is a partial aggregate, so a
-    key holding a large share of the rows is combined map-side before the
-    shuffle and never gathered into one task. The result does not depend on
-    partitioning.
+    The order columns must not be NULL and must be unique within a key. Two
+    aggregates do the work. The first groups by the key, the values and all but
+    the last order column, keeping the smallest last order column: a hash
+    aggregate of one primitive minimum, combined map-side, so a key holding a
+    large share of the rows never reaches one task and no row is sorted. The
+    second picks, per key, the group whose order is smallest; it runs over one
+    row per distinct (key, values, leading order) combination, which is small
+    when the values are few per key, as in a dimension. The result does not
+    depend on partitioning.
     """
+    *leading, last = order
+    grouped = df.groupBy(key, *values, *leading).agg(F.min(last).alias(last))
     ordering = F.struct(*[F.col(c) for c in order])
     picked = F.min_by(F.struct(*[F.col(v) for v in values]), ordering).alias("_first")
-    return df.groupBy(key).agg(picked).select(key, *[F.col(f"_first.{v}").alias(v) for v in values])
+    return grouped.groupBy(key).agg(picked).select(key, *[F.col(f"_first.{v}").alias(v) for v in values])
 
 
 def build_simple_dim(df: DataFrame, column: str, id_name: str) -> DataFrame:

@@ -253,7 +253,8 @@ def lookup_role_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _dims(clean: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return trips.build_dim_zone(clean), trips.build_dim_payment(clean), trips.build_dim_taxi_type(clean)
+    dims = trips.build_dimensions(clean)
+    return dims.dim_zone, dims.dim_payment, dims.dim_taxi_type
 
 
 def project_fact(spark: SparkSession, root: str) -> DataFrame:
@@ -263,7 +264,8 @@ def project_fact(spark: SparkSession, root: str) -> DataFrame:
 
 def build_fact(spark: SparkSession, root: str) -> DataFrame:
     clean = _clean(spark, root)
-    return trips.build_fact(clean, *_dims(clean))
+    dims = trips.build_dimensions(clean)
+    return trips.build_fact(clean, dims.dim_zone, dims.dim_payment, dims.dim_taxi_type, profile=dims.profile)
 
 
 def check_keys_resolved(spark: SparkSession, root: str) -> DataFrame:

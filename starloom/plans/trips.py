@@ -31,8 +31,8 @@ from pyspark.sql.types import (
 from starloom.functions import duration_minutes, nan_to_null, round_half_even, speed_mph
 from starloom.operators import cleaning
 from starloom.operators.cleaning import Rule
-from starloom.operators.joins import lookup
-from starloom.operators.keys import dimension_keys, sequential_ids
+from starloom.operators.joins import checked_lookup_side, lookup
+from starloom.operators.keys import KeyRange, dimension_keys, key_range_of, sequential_ids
 from starloom.operators.modelling import build_simple_dim, dedupe_keep_first, union_roles
 
 # Columns of a trip as landed in CSV, in file order.
@@ -189,16 +189,101 @@ def build_dim_taxi_type(clean: DataFrame) -> DataFrame:
     return build_simple_dim(clean, "color", "taxi_type_id")
 
 
+# Where each dimension's natural key (and the zone's borough) comes from:
+# (dimension, role, value column, borough column or None).
+PROFILE_SOURCES = (
+    ("zone", 0, "pickup_zone", "pickup_borough"),
+    ("zone", 1, "dropoff_zone", "dropoff_borough"),
+    ("payment", 0, "payment", None),
+    ("color", 0, "color", None),
+)
+
+
+def value_profile(clean: DataFrame, dims: tuple[str, ...] = ("zone", "payment", "color")) -> DataFrame:
+    """One row per (dim, role, value, borough) of the clean rows, with row statistics.
+
+    Columns: ``dim``, ``role``, ``value``, ``borough``, ``first_ord`` and
+    ``last_ord`` (smallest and largest ``row_ord``) and ``rows``. Every clean
+    row yields one entry per source in :data:`PROFILE_SOURCES`, and a hash
+    aggregate combines them map-side, so one scan of the clean rows feeds every
+    dimension, the fact's key range and its key check. The result has one row
+    per distinct natural key (per borough, for zones), whatever the row count,
+    and a zone holding a large share of the trips is summed before the shuffle.
+    """
+    entries = [
+        F.struct(
+            F.lit(dim).alias("dim"),
+            F.lit(role).cast("long").alias("role"),
+            F.col(value).alias("value"),
+            (F.col(borough) if borough else F.lit(None).cast("string")).alias("borough"),
+            F.col("row_ord").alias("row_ord"),
+        )
+        for dim, role, value, borough in PROFILE_SOURCES
+        if dim in dims
+    ]
+    return (
+        clean.select(F.inline(F.array(*entries)))
+        .groupBy("dim", "role", "value", "borough")
+        .agg(
+            F.min("row_ord").alias("first_ord"),
+            F.max("row_ord").alias("last_ord"),
+            F.count(F.lit(1)).cast("long").alias("rows"),
+        )
+    )
+
+
+def _profile_part(profile: DataFrame, dim: str, role: int | None = None) -> DataFrame:
+    part = profile.where(F.col("dim") == F.lit(dim))
+    return part if role is None else part.where(F.col("role") == F.lit(role))
+
+
+def zone_first_borough_of(profile: DataFrame) -> DataFrame:
+    """(zone, borough) from a value profile: the borough of each zone's first role row."""
+    rows = _profile_part(profile, "zone").select(
+        F.col("value").alias("zone"), "borough", "role", F.col("first_ord").alias("row_ord")
+    )
+    return dedupe_keep_first(rows, "zone", ["borough"], ["role", "row_ord"])
+
+
+@dataclass
+class Dimensions:
+    """The three dimensions and the value profile they were built from."""
+
+    dim_zone: DataFrame
+    dim_payment: DataFrame
+    dim_taxi_type: DataFrame
+    profile: DataFrame
+
+
+def build_dimensions(clean: DataFrame) -> Dimensions:
+    """All three dimensions from one scan of ``clean`` (through :func:`value_profile`).
+
+    The profile is small, one row per natural key, and is kept in memory for
+    the dimensions and the fact check that read it.
+    """
+    profile = value_profile(clean).persist()
+    dim_zone = dimension_keys(zone_first_borough_of(profile), "zone", "zone_id").select("zone_id", "zone", "borough")
+    payments = _profile_part(profile, "payment").select(F.col("value").alias("payment"))
+    colors = _profile_part(profile, "color").select(F.col("value").alias("color"))
+    dim_payment = build_simple_dim(payments, "payment", "payment_id").select("payment_id", "payment")
+    dim_taxi_type = build_simple_dim(colors, "color", "taxi_type_id").select("taxi_type_id", "color")
+    return Dimensions(dim_zone, dim_payment, dim_taxi_type, profile)
+
+
 def zone_borough_conflicts(clean: DataFrame) -> DataFrame:
-    """Zones seen with two or more boroughs, their role-row count and the borough kept."""
-    roles = zone_roles(clean)
-    per_pair = roles.groupBy("zone", "borough").agg(F.count(F.lit(1)).alias("_n"))
+    """Zones seen with two or more boroughs, their role-row count and the borough kept.
+
+    Both the counts and the kept borough come from one zone profile of the clean
+    rows, so the rows are scanned once.
+    """
+    profile = value_profile(clean, ("zone",)).persist()
+    per_pair = profile.groupBy(F.col("value").alias("zone"), "borough").agg(F.sum("rows").alias("_n"))
     per_zone = per_pair.groupBy("zone").agg(
         F.count(F.lit(1)).cast("long").alias("n_boroughs"),
         F.sum("_n").cast("long").alias("n_rows"),
     )
     conflicts = per_zone.where(F.col("n_boroughs") >= 2)
-    kept = zone_first_borough(clean).withColumnRenamed("borough", "borough_kept")
+    kept = zone_first_borough_of(profile).withColumnRenamed("borough", "borough_kept")
     return conflicts.join(kept, "zone").select("zone", "n_boroughs", "n_rows", "borough_kept")
 
 
@@ -211,15 +296,19 @@ def dropoff_only_zones(clean: DataFrame) -> DataFrame:
     return dropoffs.join(pickups, dropoffs["zone"].eqNullSafe(pickups["zone"]), "left_anti")
 
 
-def fact_keys(clean: DataFrame) -> DataFrame:
+def fact_keys(clean: DataFrame, key_range: KeyRange | None = None) -> DataFrame:
     """Clean rows numbered 1..N without gaps in row order, as ``trip_id``."""
-    return sequential_ids(clean, "row_ord", "trip_id")
+    return sequential_ids(clean, "row_ord", "trip_id", key_range=key_range)
 
 
 def lookup_role_keys(df: DataFrame, dim_zone: DataFrame) -> DataFrame:
-    """Add ``pickup_zone_id`` and ``dropoff_zone_id`` by exact zone name; borough ignored."""
-    out = lookup(df, dim_zone, "zone", "zone_id", on="pickup_zone", out="pickup_zone_id", what="dim_zone")
-    return lookup(out, dim_zone, "zone", "zone_id", on="dropoff_zone", out="dropoff_zone_id", what="dim_zone")
+    """Add ``pickup_zone_id`` and ``dropoff_zone_id`` by exact zone name; borough ignored.
+
+    The zone table is checked once and serves both roles.
+    """
+    side = checked_lookup_side(dim_zone.select("zone", "zone_id"), "zone", "dim_zone")
+    out = lookup(df, side, "zone", "zone_id", on="pickup_zone", out="pickup_zone_id", checked=True)
+    return lookup(out, side, "zone", "zone_id", on="dropoff_zone", out="dropoff_zone_id", checked=True)
 
 
 def lookup_payment(df: DataFrame, dim_payment: DataFrame) -> DataFrame:
@@ -252,24 +341,83 @@ def unresolved_keys(fact: DataFrame) -> DataFrame:
     return cleaning.count_null_cells(fact, FACT_KEYS)
 
 
+def key_lookups(
+    clean: DataFrame, dim_zone: DataFrame, dim_payment: DataFrame, dim_taxi_type: DataFrame
+) -> DataFrame:
+    """Clean rows with their four foreign keys; every lookup is a narrow broadcast join."""
+    return lookup_taxi_type(lookup_payment(lookup_role_keys(clean, dim_zone), dim_payment), dim_taxi_type)
+
+
 def assemble_fact(
     clean: DataFrame, dim_zone: DataFrame, dim_payment: DataFrame, dim_taxi_type: DataFrame
 ) -> DataFrame:
-    """Keys, trip ids and rounding, without the resolution check."""
-    numbered = fact_keys(clean)
-    keyed = lookup_taxi_type(lookup_payment(lookup_role_keys(numbered, dim_zone), dim_payment), dim_taxi_type)
-    return project_fact(keyed)
+    """Keys, trip ids and rounding, without the resolution check.
+
+    Keys are looked up before the rows are numbered, so the one shuffle of the
+    numbering moves integer keys rather than zone and payment text.
+    """
+    keyed = key_lookups(clean, dim_zone, dim_payment, dim_taxi_type)
+    return project_fact(fact_keys(keyed))
+
+
+def fact_checks(
+    profile: DataFrame, dim_zone: DataFrame, dim_payment: DataFrame, dim_taxi_type: DataFrame
+) -> tuple[int, KeyRange]:
+    """Unresolved key cells the fact would hold, and its ``row_ord`` range, in one job.
+
+    A key cell stays NULL exactly when its value (NULL matching NULL) has no row
+    in the dimension, so the count is the profile rows of each key role that an
+    anti-join finds missing from the dimension, weighted by their row counts.
+    Every table involved has one row per natural key. The key range comes from
+    the colour entries, one per clean row.
+    """
+    parts = [
+        ("zone", 0, dim_zone, "zone"),
+        ("zone", 1, dim_zone, "zone"),
+        ("payment", 0, dim_payment, "payment"),
+        ("color", 0, dim_taxi_type, "color"),
+    ]
+    no_range = [F.lit(None).cast("long").alias(c) for c in ("lo", "hi", "n")]
+    pieces = []
+    for dim, role, table, key in parts:
+        part = _profile_part(profile, dim, role)
+        parents = table.select(F.col(key).alias("_parent"))
+        missing = part.join(parents, part["value"].eqNullSafe(parents["_parent"]), "left_anti")
+        pieces.append(missing.select(F.col("rows").alias("_missing"), *no_range))
+    colors = _profile_part(profile, "color").select(
+        F.lit(0).cast("long").alias("_missing"),
+        F.col("first_ord").alias("lo"),
+        F.col("last_ord").alias("hi"),
+        F.col("rows").alias("n"),
+    )
+    for piece in pieces:
+        colors = colors.unionByName(piece)
+    row = colors.agg(
+        F.sum("_missing").alias("missing"), F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.sum("n").alias("n")
+    ).first()
+    return int(row["missing"] or 0), key_range_of(row)
 
 
 def build_fact(
-    clean: DataFrame, dim_zone: DataFrame, dim_payment: DataFrame, dim_taxi_type: DataFrame
+    clean: DataFrame,
+    dim_zone: DataFrame,
+    dim_payment: DataFrame,
+    dim_taxi_type: DataFrame,
+    profile: DataFrame | None = None,
 ) -> DataFrame:
-    """The trip fact; raises :class:`UnresolvedKeysError` when any key stayed NULL."""
-    fact = assemble_fact(clean, dim_zone, dim_payment, dim_taxi_type)
-    n = unresolved_keys(fact).first()["n"]
+    """The trip fact; raises :class:`UnresolvedKeysError` when any key would stay NULL.
+
+    The check and the ``row_ord`` range that numbering needs are read from the
+    value profile of ``clean`` (pass the one the dimensions came from to skip
+    its scan), so the fact's rows are computed once, by whatever consumes it,
+    with one shuffle for the numbering.
+    """
+    profile = profile if profile is not None else value_profile(clean)
+    n, key_range = fact_checks(profile, dim_zone, dim_payment, dim_taxi_type)
     if n:
         raise UnresolvedKeysError(f"{n} foreign key cell(s) of fact_trips did not resolve")
-    return fact
+    keyed = key_lookups(clean, dim_zone, dim_payment, dim_taxi_type)
+    return project_fact(fact_keys(keyed, key_range))
 
 
 @dataclass
@@ -284,9 +432,11 @@ class StarSchema:
 
 
 def build_star_schema(clean: DataFrame) -> StarSchema:
-    """All four tables from the same clean rows (persist ``clean`` to share one scan)."""
-    dim_zone = build_dim_zone(clean)
-    dim_payment = build_dim_payment(clean)
-    dim_taxi_type = build_dim_taxi_type(clean)
-    fact = build_fact(clean, dim_zone, dim_payment, dim_taxi_type)
-    return StarSchema(dim_zone, dim_payment, dim_taxi_type, fact)
+    """All four tables from the same clean rows.
+
+    The dimensions and the fact's checks share one value profile (one scan of
+    ``clean``); the fact itself is one more scan with one shuffle when stored.
+    """
+    dims = build_dimensions(clean)
+    fact = build_fact(clean, dims.dim_zone, dims.dim_payment, dims.dim_taxi_type, profile=dims.profile)
+    return StarSchema(dims.dim_zone, dims.dim_payment, dims.dim_taxi_type, fact)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from conftest import EDGE_ROWS, make_trips
 from starloom.operators.joins import DuplicateKeyError, lookup
 from starloom.operators.keys import dimension_keys, sequential_ids
+from starloom.operators.modelling import dedupe_keep_first
 from starloom.plans import trips
 
 
@@ -130,3 +131,38 @@ def test_empty_clean_input_gives_empty_tables(spark):
     clean = trips.clean_trips(make_trips(spark, EDGE_ROWS[2:5])).rows
     star = trips.build_star_schema(clean)
     assert [t.count() for t in star.tables().values()] == [0, 0, 0, 0]
+
+
+def test_dedupe_keep_first_matches_brute_force(spark):
+    rnd = random.Random(11)
+    keys = ["a", "b", "c", None]
+    boroughs = ["x", "y", None]
+    rows = [(rnd.choice(keys), rnd.choice(boroughs), rnd.randint(0, 1), i) for i in rnd.sample(range(10**9), 4000)]
+    # One key holds most rows, as a busy zone does.
+    rows += [("a", rnd.choice(boroughs), 1, i) for i in range(10**9, 10**9 + 3000)]
+    df = spark.createDataFrame(rows, "zone string, borough string, role long, row_ord long").repartition(9)
+    got = {r["zone"]: r["borough"] for r in dedupe_keep_first(df, "zone", ["borough"], ["role", "row_ord"]).collect()}
+    first = {}
+    for zone, borough, role, ord_ in sorted(rows, key=lambda r: (r[2], r[3])):
+        first.setdefault(zone, borough)
+    assert got == first
+
+
+def test_dimensions_from_one_profile_equal_separate_builds(edge_trips):
+    clean = trips.clean_trips(edge_trips).rows
+    dims = trips.build_dimensions(clean)
+    for together, alone in [
+        (dims.dim_zone, trips.build_dim_zone(clean)),
+        (dims.dim_payment, trips.build_dim_payment(clean)),
+        (dims.dim_taxi_type, trips.build_dim_taxi_type(clean)),
+    ]:
+        assert together.columns == alone.columns
+        assert sorted(together.collect()) == sorted(alone.collect())
+
+
+def test_fact_checks_count_null_payment_without_a_parent(spark, clean):
+    dims = trips.build_dimensions(clean)
+    no_unknown = dims.dim_payment.where("payment <> 'Unknown'")
+    n, key_range = trips.fact_checks(dims.profile, dims.dim_zone, no_unknown, dims.dim_taxi_type)
+    assert n == clean.where("payment = 'Unknown'").count()
+    assert (key_range.lo, key_range.hi, key_range.n) == (0, 11, 6)
