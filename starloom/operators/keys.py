@@ -133,7 +133,9 @@ def dimension_keys(
     order = [k.asc_nulls_last()]
     if n <= single_task_rows:
         w = Window.orderBy(*order)
-        return values.select(F.row_number().over(w).cast("long").alias(id_name), *values.columns)
+        numbered = values.select(F.row_number().over(w).cast("long").alias(id_name), *values.columns)
+        # A small dimension is read by every lookup and check; keep it once numbered.
+        return numbered.persist()
     fraction = min(1.0, 20.0 * STRING_CUTS / n)
     sample = sorted(
         r[0] for r in values.where(k.isNotNull()).select(k).sample(fraction=fraction, seed=17).collect()

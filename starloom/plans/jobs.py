@@ -283,16 +283,14 @@ def star_of(clean: DataFrame) -> StarSchema:
 
 def build_star_schema(spark: SparkSession, root: str) -> DataFrame:
     """Row and column counts of the four star tables built from one clean input."""
-    clean = _clean(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
-    star = star_of(clean)
+    star = star_of(_clean(spark, root))
     return _shapes(star.tables()).select("table_name", "rows", "n_columns")
 
 
 def table_shapes(spark: SparkSession, root: str) -> DataFrame:
     """Shapes and column names of the raw table and the four star tables."""
     raw = raw_trips(spark, root)
-    clean = trips.clean_trips(raw).rows.persist(StorageLevel.MEMORY_AND_DISK)
-    return _shapes({"raw": raw, **star_of(clean).tables()})
+    return _shapes({"raw": raw, **star_of(trips.clean_trips(raw).rows).tables()})
 
 
 def preview(clean: DataFrame, n: int = 3) -> tuple[DataFrame, DataFrame]:
@@ -480,8 +478,13 @@ def transform_preview(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _star(spark: SparkSession, root: str) -> StarSchema:
-    clean = _clean(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
-    return star_of(clean)
+    """The star schema of the raw Parquet trips.
+
+    Clean rows are not cached: the star reads them twice (the value profile and
+    the fact), and two column-pruned Parquet scans cost less than caching every
+    column. The landing pipeline, whose rows come from parsed CSV text, caches.
+    """
+    return star_of(_clean(spark, root))
 
 
 def full_refresh(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -237,11 +238,20 @@ def load_star_schema(
     """Validate, replace parents first, read back: (table_name, rows) plus orphan_rows.
 
     Any violation raises before the first write, leaving earlier tables as they
-    were. The orphan count is taken on the stored tables.
+    were. The orphan count is taken on the stored tables. The tables are
+    persisted (memory, spilling to disk) while they are checked and written, so
+    the fact is computed once rather than once for the checks and again for the
+    write; a partition lost with an executor is recomputed from its lineage.
     """
     built_specs = [s if s is not specs[-1] else _with_ts(s, "timestamp_ntz") for s in specs]
-    assert_valid(tables, built_specs)
-    loaded = full_refresh(spark, tables, warehouse, specs)
+    held = {name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in tables.items()}
+    try:
+        assert_valid(held, built_specs)
+        loaded = full_refresh(spark, held, warehouse, specs)
+        loaded = spark.createDataFrame(loaded.collect(), loaded.schema)
+    finally:
+        for df in held.values():
+            df.unpersist()
     stored = stored_tables(spark, warehouse, specs)
     orphans = count_orphan_rows(stored, specs).select(F.lit("orphan_rows").alias("table_name"), F.col("n").alias("rows"))
     return loaded.unionByName(orphans)
