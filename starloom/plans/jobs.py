@@ -15,6 +15,7 @@ back. Tables used:
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import tempfile
 import uuid
 from dataclasses import dataclass
@@ -33,6 +34,8 @@ from starloom.plans.warehouse import STAR_SPECS, STORED_SPECS
 from starloom.sources import csv_lines, files, landing
 from starloom.streaming import audit as stream_audit
 
+log = logging.getLogger("starloom")
+
 STORED = ("wh_zone", "wh_payment", "wh_taxi_type", "wh_trip")
 # Snapshot whose lines the single-snapshot reports read unless told otherwise.
 DEFAULT_SCAN_SNAPSHOT = "trips_raw_20190319T061500Z.csv"
@@ -429,17 +432,40 @@ def audit_by_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 @dataclass
 class SnapshotClean:
+    """The current snapshot's typed rows, their clean rows and the cleaning audit."""
+
     snapshot: str
+    raw: DataFrame
     rows: DataFrame
     audit: DataFrame
 
+    def release(self) -> None:
+        """Drop the cached parsed lines, if :func:`clean_snapshot` cached them."""
+        self.raw.unpersist()
+
+
+def clean_snapshot(lines: DataFrame, manifest: DataFrame, cache: bool = False) -> SnapshotClean:
+    """Resolve the current snapshot once, read it strictly and clean it.
 
-def clean_snapshot(lines: DataFrame, manifest: DataFrame) -> SnapshotClean:
-    """Resolve the current snapshot once, read it strictly and clean it."""
+    With ``cache``, the parsed lines are persisted (memory, spilling to disk)
+    before the malformed-line check, so the check fills the cache and every
+    later step reads parsed rows instead of parsing the CSV text again; call
+    :meth:`SnapshotClean.release` when done.
+    """
     snapshot = landing.current_snapshot(manifest)
-    raw = landing.read_snapshot(lines, manifest, snapshot)
+    parsed = landing.readable_rows(lines, manifest, snapshot)
+    if cache:
+        parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    csv_lines.assert_readable(parsed, snapshot)
+    raw = parsed.drop("reason")
     cleaned = trips.clean_trips(raw)
-    return SnapshotClean(snapshot, cleaned.rows, cleaned.audit)
+    return SnapshotClean(snapshot, raw, cleaned.rows, cleaned.audit)
+
+
+def log_audit(snapshot: str, audit: DataFrame) -> None:
+    """Write the cleaning audit (six rows) to the ``starloom`` log."""
+    for r in audit.collect():
+        log.info("%s cleaning %s %s: %d %s", snapshot, r["step"], r["rule"], r["n"], r["unit"])
 
 
 def clean_latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
@@ -458,15 +484,33 @@ class TransformReport:
     zone_preview: DataFrame
 
 
+def _held(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """A small report computed now, so that caches behind it can be released."""
+    return spark.createDataFrame(df.collect(), df.schema)
+
+
 def transform(lines: DataFrame, manifest: DataFrame) -> TransformReport:
-    """Newest complete snapshot -> clean rows -> star schema, reported, not stored."""
-    snap = clean_snapshot(lines, manifest)
-    raw = landing.read_snapshot(lines, manifest, snap.snapshot).select(*trips.CSV_COLUMNS)
-    clean = snap.rows.persist(StorageLevel.MEMORY_AND_DISK)
-    star = star_of(clean)
-    shapes = _shapes({"raw": raw, **star.tables()}).select("table_name", "rows", "n_columns")
-    fact_preview, zone_preview = preview(clean)
-    return TransformReport(snap.snapshot, snap.audit, shapes, fact_preview, zone_preview)
+    """Newest complete snapshot -> clean rows -> star schema, reported, not stored.
+
+    The snapshot is parsed once into a cache; the reports (a few rows each) are
+    computed before the cache is released.
+    """
+    spark = lines.sparkSession
+    snap = clean_snapshot(lines, manifest, cache=True)
+    try:
+        raw = snap.raw.select(*trips.CSV_COLUMNS)
+        star = star_of(snap.rows)
+        shapes = _shapes({"raw": raw, **star.tables()}).select("table_name", "rows", "n_columns")
+        fact_preview, zone_preview = preview(snap.rows)
+        return TransformReport(
+            snap.snapshot,
+            _held(spark, snap.audit),
+            _held(spark, shapes),
+            _held(spark, fact_preview),
+            _held(spark, zone_preview),
+        )
+    finally:
+        snap.release()
 
 
 def transform_preview(spark: SparkSession, root: str) -> DataFrame:
@@ -506,15 +550,18 @@ def load_star_schema(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_landing_to_warehouse_into(spark: SparkSession, lines: DataFrame, manifest: DataFrame, target: str) -> DataFrame:
-    """The pipeline into ``target``: newest complete snapshot to a validated warehouse."""
-    snap = clean_snapshot(lines, manifest)
-    clean = snap.rows.persist(StorageLevel.MEMORY_AND_DISK)
+    """The pipeline into ``target``: newest complete snapshot to a validated warehouse.
+
+    The snapshot is resolved once and parsed once (cached while the star is
+    built and loaded); the cleaning audit goes to the ``starloom`` log.
+    """
+    snap = clean_snapshot(lines, manifest, cache=True)
     try:
-        star = star_of(clean)
-        result = warehouse.load_star_schema(spark, star.tables(), target)
-        return spark.createDataFrame(result.collect(), result.schema)
+        log_audit(snap.snapshot, snap.audit)
+        star = star_of(snap.rows)
+        return _held(spark, warehouse.load_star_schema(spark, star.tables(), target))
     finally:
-        clean.unpersist()
+        snap.release()
 
 
 def run_landing_to_warehouse(spark: SparkSession, root: str) -> DataFrame:
