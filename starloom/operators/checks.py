@@ -164,20 +164,30 @@ def repeated_keys(df: DataFrame, key: str, columns: Sequence[str] | None = None)
     """(key, copies, versions) for each non-null key found in two or more rows.
 
     ``versions`` counts distinct rows among the copies over ``columns`` (default:
-    all), NULL equal to NULL and NaN equal to NaN. Rows are first combined per
-    full row, then per key, both as partial aggregates.
+    all), NULL equal to NULL and NaN equal to NaN. Copies are counted per key
+    first, a partial aggregate that shuffles one narrow row per key and map
+    task. Only the rows of repeated keys, found by a semi-join that is broadcast
+    when their count is small, are then shuffled whole to count versions; a key
+    with very many identical copies is combined map-side in that step too.
     """
-    columns = list(columns or df.columns)
-    per_row = (
-        df.where(F.col(key).isNotNull())
-        .groupBy(*columns)
-        .agg(F.count(F.lit(1)).alias("_copies"))
-    )
-    return (
-        per_row.groupBy(key)
-        .agg(F.sum("_copies").cast("long").alias("copies"), F.count(F.lit(1)).cast("long").alias("versions"))
+    k = F.col(key)
+    rest = [c for c in (columns or df.columns) if c != key]
+    per_key = (
+        df.where(k.isNotNull())
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).cast("long").alias("copies"))
         .where(F.col("copies") > 1)
+        .persist()
+    )
+    repeated = maybe_broadcast(per_key.select(key), per_key.count())
+    versions = (
+        df.join(repeated, key, "left_semi")
+        .groupBy(key, *rest)
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).cast("long").alias("versions"))
     )
+    return per_key.join(versions, key).select(key, "copies", "versions")
 
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
