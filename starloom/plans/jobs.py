@@ -570,16 +570,34 @@ def run_landing_to_warehouse(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_star_schema(spark: SparkSession, root: str, snapshot: str = DEFAULT_VALIDATE_SNAPSHOT) -> DataFrame:
-    """Constraint violations of the star built from one snapshot's readable lines."""
+    """Constraint violations of the star built from one snapshot's readable lines.
+
+    A dry run: nothing is written. The snapshot is parsed once and the fact
+    computed once (both cached while the checks run); the report, one row per
+    check, is computed before the caches are released.
+    """
     lines, manifest = _landing(spark, root)
-    parsed = landing.readable_rows(lines, manifest, snapshot)
-    raw = parsed.where(F.col("reason").isNull()).drop("reason")
-    clean = trips.clean_trips(raw).rows.persist(StorageLevel.MEMORY_AND_DISK)
-    dim_zone, dim_payment, dim_taxi_type = _dims(clean)
-    fact = trips.assemble_fact(clean, dim_zone, dim_payment, dim_taxi_type)
-    tables = {"dim_zone": dim_zone, "dim_payment": dim_payment, "dim_taxi_type": dim_taxi_type, "fact_trips": fact}
-    specs = [warehouse._with_ts(s, "timestamp_ntz") if s.name == "fact_trips" else s for s in STAR_SPECS]
-    return warehouse.validate(tables, specs)
+    parsed = landing.readable_rows(lines, manifest, snapshot).persist(StorageLevel.MEMORY_AND_DISK)
+    fact = None
+    try:
+        raw = parsed.where(F.col("reason").isNull()).drop("reason")
+        clean = trips.clean_trips(raw).rows
+        dims = trips.build_dimensions(clean)
+        fact = trips.assemble_fact(clean, dims.dim_zone, dims.dim_payment, dims.dim_taxi_type).persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
+        tables = {
+            "dim_zone": dims.dim_zone,
+            "dim_payment": dims.dim_payment,
+            "dim_taxi_type": dims.dim_taxi_type,
+            "fact_trips": fact,
+        }
+        specs = [warehouse._with_ts(s, "timestamp_ntz") if s.name == "fact_trips" else s for s in STAR_SPECS]
+        return _held(spark, warehouse.validate(tables, specs))
+    finally:
+        if fact is not None:
+            fact.unpersist()
+        parsed.unpersist()
 
 
 def extract_and_land_into(spark: SparkSession, raw: DataFrame, landing_root: str, now: dt.datetime | None = None) -> DataFrame:
