@@ -1,6 +1,6 @@
 """The cleaning audit kept current over a stream of raw trips.
 
-Each row is judged on its own values, so the audit is a global aggregate of
+Each row is labelled from its own values alone, so the audit is a global aggregate of
 per-row flags: a streaming aggregation whose state is a handful of counters.
 Progress and state live in the checkpoint folder, so a query stopped and
 restarted from it counts no row twice and misses none. Every micro-batch
