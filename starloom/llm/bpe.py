@@ -12,7 +12,9 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Iterator
+from struct import pack
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -23,7 +25,7 @@ from starloom.llm.textops import CHUNK_BYTES, chunks
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 """Byte-level vocabularies split text into words by this pattern."""
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 800_000
 """A worker forgets its words and pairs when it knows more than this many; they are then encoded anew."""
 
 
@@ -47,9 +49,11 @@ class Vocabulary:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.bytes = {i: token for token, i in self.ids.items()} | {i: t.encode() for t, i in self.special.items()}
         self.longest = max(map(len, self.ids))
-        self.follows: dict[tuple[int, int], bool] = {}
+        self.tokens = [self.bytes.get(i, b"") for i in range(max(self.bytes) + 1)]
+        self.follows: dict[int, bool] = {}
         self.whole: dict[int, bool] = {}
-        self.words: dict[str, tuple[int, ...]] = {}
+        self.words: dict[str | int, bytes] = {}
+        """The ids of known words and special strings, as 32-bit integers."""
 
     def merged(self, ids: list[int]) -> list[int]:
         """Apply merges to a short id list, the lowest rank first and leftmost."""
@@ -71,10 +75,8 @@ class Vocabulary:
 
     def may_follow(self, last: int, token: int) -> bool:
         """Whether the bytes of both tokens together encode to just these two."""
-        found = self.follows.get((last, token))
-        if found is None:
-            data = self.bytes[last] + self.bytes[token]
-            found = self.follows[last, token] = self.merged([self.ids[data[i : i + 1]] for i in range(len(data))]) == [last, token]
+        data = self.bytes[last] + self.bytes[token]
+        found = self.follows[last << 32 | token] = self.merged([self.ids[data[i : i + 1]] for i in range(len(data))]) == [last, token]
         return found
 
     def is_whole(self, token: int) -> bool:
@@ -85,15 +87,18 @@ class Vocabulary:
             found = self.whole[token] = self.merged([self.ids[data[i : i + 1]] for i in range(len(data))]) == [token]
         return found
 
-    def learn(self, words: set[str]) -> None:
-        """Encode new words by one depth-first walk over the trie of their bytes."""
-        if len(self.words) + len(words) > CACHED_WORDS:
+    def learn(self, words: set[str | int]) -> None:
+        """Encode words that are new by one depth-first walk over the trie of their bytes."""
+        new = words.difference(self.words)
+        if len(self.words) + len(new) > CACHED_WORDS:
             self.words.clear()
+            new = words
+        self.words |= {i: np.int32(i).tobytes() for i in (self.special.values() if self.special else ())}
         if len(self.follows) > CACHED_WORDS:
             self.follows.clear()
         get, longest, follows = self.ids.get, self.longest, self.follows
         before, last, size = b"", [0], [0]
-        for data, word in sorted((w.encode("utf-8", "surrogatepass"), w) for w in words if w not in self.words):
+        for data, word in sorted((w.encode("utf-8", "surrogatepass"), w) for w in new if type(w) is str):
             shared, most = 0, min(len(before), len(data))
             while shared < most and before[shared] == data[shared]:
                 shared += 1
@@ -104,7 +109,7 @@ class Vocabulary:
                     if token is None:
                         continue
                     if start:
-                        fits = follows.get((last[start], token))
+                        fits = follows.get(last[start] << 32 | token)
                         if fits is None:
                             fits = self.may_follow(last[start], token)
                     else:
@@ -117,7 +122,7 @@ class Vocabulary:
             while end:
                 out.append(last[end])
                 end -= size[end]
-            self.words[word] = tuple(reversed(out))
+            self.words[word] = pack(f"={len(out)}i", *reversed(out))
 
     def pieces(self, text: str) -> Iterator[tuple[str, bool]]:
         """Stretches of ordinary text and the special strings between them."""
@@ -135,21 +140,17 @@ class Vocabulary:
             found += [self.special[piece]] if special else SPLIT(piece)
         return found
 
-    def encode_all(self, texts: list[str]) -> Iterator[list[int]]:
+    def encode_all(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """The ids of each text."""
         for low, high in chunks(texts, 3 * CHUNK_BYTES):
             words = [self.split(t) for t in texts[low:high]]
-            new = set().union(*words)
-            self.learn({w for w in new if type(w) is str})
-            known = self.words
+            self.learn(set().union(*words))
             for own in words:
-                ids: list[int] = []
-                for w in own:
-                    ids += known[w] if type(w) is str else (w,)
-                yield ids
+                yield np.frombuffer(b"".join(map(self.words.__getitem__, own)), np.int32)
 
     def decode(self, ids: list[int]) -> str:
         """The text of the ids; bytes that are no valid UTF-8 become replacement characters."""
-        return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")
+        return b"".join(map(self.tokens.__getitem__, ids)).decode("utf-8", "replace")
 
 
 SPLIT = regex.compile(WORDS).findall
@@ -179,7 +180,9 @@ def encode(docs: DataFrame, vocabulary_file: str, id_col: str = "doc_id", text_c
         for batch in batches:
             for low in range(0, batch.num_rows, 2000):
                 part = batch.slice(low, 2000)
-                ids = pa.array(words.encode_all(part.column(1).to_pylist()), pa.list_(pa.int32()))
+                ids = list(words.encode_all(part.column(1).to_pylist()))
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                ids = pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *ids]))
                 yield pa.RecordBatch.from_arrays([part.column(0), ids], ["doc_id", "ids"])
 
     return docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).mapInArrow(
