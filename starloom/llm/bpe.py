@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 from collections.abc import Iterator
 from struct import pack
 
@@ -137,7 +138,7 @@ class Vocabulary:
         """The words of a text, with the id of each special string in its place."""
         found: list[str | int] = []
         for piece, special in self.pieces(text):
-            found += [self.special[piece]] if special else SPLIT(piece)
+            found += [self.special[piece]] if special else SPLIT_ASCII(piece) if piece.isascii() else SPLIT(piece)
         return found
 
     def encode_all(self, texts: list[str]) -> Iterator[np.ndarray]:
@@ -154,6 +155,8 @@ class Vocabulary:
 
 
 SPLIT = regex.compile(WORDS).findall
+SPLIT_ASCII = re.compile(r"'(?:s|t|re|ve|m|ll|d)| ?[A-Za-z]+| ?[0-9]+| ?[^ \t-\rA-Za-z0-9]+|[ \t-\r]+(?![^ \t-\r])|[ \t-\r]+").findall
+"""The same pattern for texts of ASCII letters only, which a simpler engine splits faster."""
 _loaded: dict[str, Vocabulary] = {}
 
 

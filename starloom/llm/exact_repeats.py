@@ -21,8 +21,8 @@ from starloom.llm.textops import TextBlock, chunks, mix, prefix_hashes, powers,
 
 LENGTH = 400
 GRAM = 64
-SHARD_BYTES = 2 << 20
-"""A suffix array covers about this many bytes of segments; those of one anchor stay together."""
+SHARD_BYTES = 1 << 18
+"""A suffix array covers about this many bytes of segments, to stay in the processor's cache; those of one anchor stay together."""
 LOW32 = (1 << 32) - 1
 
 

@@ -21,9 +21,13 @@ def smaller_suffixes(s: np.ndarray) -> np.ndarray:
 
 def ranks_within(sorted_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(position within its group, first of each group, group sizes) for sorted keys."""
-    first = np.flatnonzero(np.append(True, sorted_keys[1:] != sorted_keys[:-1]))
-    sizes = np.diff(np.append(first, len(sorted_keys)))
-    return np.arange(len(sorted_keys)) - np.repeat(first, sizes), first, sizes
+    n = len(sorted_keys)
+    starts = np.ones(n, bool)
+    np.not_equal(sorted_keys[1:], sorted_keys[:-1], out=starts[1:])
+    first = starts.nonzero()[0]
+    sizes = np.empty_like(first)
+    sizes[:-1], sizes[-1:] = first[1:] - first[:-1], n - first[-1:]
+    return np.arange(n) - first.repeat(sizes), first, sizes
 
 
 def induce(s: np.ndarray, smaller: np.ndarray, seeds: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -61,7 +65,7 @@ def induce(s: np.ndarray, smaller: np.ndarray, seeds: np.ndarray, ends: np.ndarr
             found = found[smaller[found] != forward]
             if len(found):
                 keys = s[found]
-                order = np.argsort(keys, kind="stable")
+                order = keys.argsort(kind="stable")
                 keys, found = keys[order], found[order]
                 rank, first, sizes = ranks_within(keys)
                 slots = next_slot[keys] + rank
