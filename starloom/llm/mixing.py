@@ -98,7 +98,7 @@ def mix(
     step = 1 << 14
     slots = per_source.where("slots > 0").select(
         "sid", "source", "blocks", "slots", F.explode(F.sequence(F.lit(0), F.col("slots") - 1, F.lit(step))).alias("low")
-    ).repartition("sid", "low")
+    ).repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "sid", "low")
     slots = slots.withColumn("slot", F.explode(F.sequence("low", F.least("low", F.col("slots") - step) + step - 1)))
     n_shards = F.lit(max(1, -(-int(per_source.agg(F.sum("slots")).first()[0] or 0) // SHARD_BLOCKS)))
     one_pass = F.floor(F.col("slot") / F.col("blocks"))
@@ -112,8 +112,9 @@ def mix(
     touched = F.when(F.col("size") > 0, F.sequence(F.floor(F.col("start") / block_words), F.floor((F.col("end") - 1) / block_words)))
     parts = placed.select("sid", "bucket", "place", "start", "end", F.explode(touched).alias("block"))
     shared = F.least("end", (F.col("block") + 1) * block_words) - F.greatest("start", F.col("block") * block_words)
-    used = parts.join(taken, ["sid", "block"]).groupBy("sid", "bucket", "place").agg(F.sum(shared * F.col("times")).alias("taken"))
-    result = placed.join(used, ["sid", "bucket", "place"], "left").select(
+    # Both sides grow with the input, however well they compress, so neither may be broadcast.
+    used = parts.join(taken.hint("merge"), ["sid", "block"]).groupBy("sid", "bucket", "place").agg(F.sum(shared * F.col("times")).alias("taken"))
+    result = placed.join(used.hint("merge"), ["sid", "bucket", "place"], "left").select(
         "doc_id", "key_a", "key_b", "size", "source", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
     )
     return result, slots.groupBy("shard", "source").agg(F.count("*").alias("blocks"))
