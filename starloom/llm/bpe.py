@@ -143,7 +143,7 @@ class Vocabulary:
 
     def encode_all(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text."""
-        for low, high in chunks(texts, 3 * CHUNK_BYTES):
+        for low, high in chunks(texts, 6 * CHUNK_BYTES):
             words = [self.split(t) for t in texts[low:high]]
             self.learn(set().union(*words))
             for own in words:

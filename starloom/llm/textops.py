@@ -10,8 +10,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 """Texts are processed in chunks of about this many bytes; a longer text is a chunk of its own."""
 
 BASE = 0x9E3779B97F4A7C15
@@ -115,3 +116,10 @@ def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
     for i in range(width):
         out = out * np.uint64(BASE) + words[i : i + n]
     return mix(out)
+
+
+def smaller(batches: Iterator[pa.RecordBatch], rows: int = 4000) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, to bound what a task holds at once."""
+    for batch in batches:
+        for low in range(0, batch.num_rows, rows):
+            yield batch.slice(low, rows)
