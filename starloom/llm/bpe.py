@@ -27,7 +27,7 @@ WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 """Byte-level vocabularies split text into words by this pattern."""
 
 CACHED_WORDS = 800_000
-"""A worker forgets its words and pairs when it knows more than this many; they are then encoded anew."""
+"""A worker that knows more words than this keeps those that came again; the others are encoded anew if they do."""
 
 
 def byte_letters() -> dict[str, int]:
@@ -53,6 +53,7 @@ class Vocabulary:
         self.tokens = [self.bytes.get(i, b"") for i in range(max(self.bytes) + 1)]
         self.follows: dict[int, bool] = {}
         self.whole: dict[int, bool] = {}
+        self.most = CACHED_WORDS
         self.words: dict[str | int, bytes] = {}
         """The ids of known words and special strings, as 32-bit integers."""
 
@@ -91,11 +92,10 @@ class Vocabulary:
     def learn(self, words: set[str | int]) -> None:
         """Encode words that are new by one depth-first walk over the trie of their bytes."""
         new = words.difference(self.words)
-        if len(self.words) + len(new) > CACHED_WORDS:
-            self.words.clear()
-            new = words
+        if len(self.words) + len(new) > self.most:
+            self.words = {w: self.words[w] for w in words - new}
         self.words |= {i: np.int32(i).tobytes() for i in (self.special.values() if self.special else ())}
-        if len(self.follows) > CACHED_WORDS:
+        if len(self.follows) > 2 * self.most:
             self.follows.clear()
         get, longest, follows = self.ids.get, self.longest, self.follows
         before, last, size = b"", [0], [0]
@@ -143,7 +143,7 @@ class Vocabulary:
 
     def encode_all(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text."""
-        for low, high in chunks(texts, 6 * CHUNK_BYTES):
+        for low, high in chunks(texts, 2 * CHUNK_BYTES):
             words = [self.split(t) for t in texts[low:high]]
             self.learn(set().union(*words))
             for own in words:
@@ -169,20 +169,22 @@ def vocabulary(text: str) -> Vocabulary:
     return _loaded[name]
 
 
-def encode(docs: DataFrame, vocabulary_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode(docs: DataFrame, vocabulary_file: str, id_col: str = "doc_id", text_col: str = "text", cached_words: int = CACHED_WORDS) -> DataFrame:
     """(doc_id, ids): the token ids of every row's whole text; a null text counts as empty.
 
     Special strings in a text become their own ids. ``vocabulary_file`` is read where
     the job is started and sent to the executors; its size does not depend on the data.
+    Workers remember up to ``cached_words`` words between tasks: fewer save memory and cost time.
     """
     with open(vocabulary_file, encoding="utf-8") as f:
         shared = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = vocabulary(shared.value)
+        words.most = cached_words
         for batch in batches:
-            for low in range(0, batch.num_rows, 2000):
-                part = batch.slice(low, 2000)
+            for low in range(0, batch.num_rows, 1000):
+                part = batch.slice(low, 1000)
                 ids = list(words.encode_all(part.column(1).to_pylist()))
                 ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
                 ids = pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *ids]))
