@@ -23,10 +23,11 @@ def nan_to_null(c: Column | str) -> Column:
 def duration_minutes(pickup: Column | str, dropoff: Column | str) -> Column:
     """Signed, fractional minutes from pickup to drop-off on wall-clock time.
 
-    The microsecond difference is divided by 1e6 and then by 60, in doubles.
+    The difference of two times without a zone is an interval, so the session's time
+    zone and its clock changes have no part in it. Seconds are divided by 60 in doubles.
     """
-    micros = F.timestamp_diff("MICROSECOND", _col(pickup), _col(dropoff))
-    return micros / F.lit(1_000_000.0) / F.lit(60.0)
+    elapsed = (_col(dropoff) - _col(pickup)).cast("interval second")
+    return elapsed.cast("decimal(24,6)").cast("double") / F.lit(60.0)
 
 
 def speed_mph(distance: Column | str, duration_min: Column | str) -> Column:

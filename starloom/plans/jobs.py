@@ -66,7 +66,6 @@ def shared_folder(spark: SparkSession, purpose: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         base = tempfile.mkdtemp(prefix="starloom-")
         spark.sparkContext.setCheckpointDir(base)
-        spark.conf.set("spark.checkpoint.dir", base)
     return f"{base.rstrip('/')}/starloom/{purpose}-{uuid.uuid4().hex}"
 
 
@@ -438,10 +437,11 @@ class SnapshotClean:
     raw: DataFrame
     rows: DataFrame
     audit: DataFrame
+    parsed: DataFrame
 
     def release(self) -> None:
         """Drop the cached parsed lines, if :func:`clean_snapshot` cached them."""
-        self.raw.unpersist()
+        self.parsed.unpersist()
 
 
 def clean_snapshot(lines: DataFrame, manifest: DataFrame, cache: bool = False) -> SnapshotClean:
@@ -459,7 +459,7 @@ def clean_snapshot(lines: DataFrame, manifest: DataFrame, cache: bool = False) -
     csv_lines.assert_readable(parsed, snapshot)
     raw = parsed.drop("reason")
     cleaned = trips.clean_trips(raw)
-    return SnapshotClean(snapshot, raw, cleaned.rows, cleaned.audit)
+    return SnapshotClean(snapshot, raw, cleaned.rows, cleaned.audit, parsed)
 
 
 def log_audit(snapshot: str, audit: DataFrame) -> None:

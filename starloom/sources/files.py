@@ -17,7 +17,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.tokens import NULL_TOKENS
+from starloom.functions.parsing import null_token, number_value, timestamp_value, whole_value
 from starloom.sources.landing import NoCompleteSnapshotError
 from starloom.plans.trips import (
     DOUBLE_COLUMNS,
@@ -69,7 +69,10 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isDirectory())
 
 
-def land_snapshot(df: DataFrame, root: str, now: dt.datetime | None = None, multi_line: bool = False) -> str:
+FILE_ROWS = 1_000_000
+
+
+def land_snapshot(df: DataFrame, root: str, now: dt.datetime | None = None) -> str:
     """Write ``df`` as a new CSV snapshot under ``root``; returns the snapshot path.
 
     Columns keep their order; each part file starts with a header. Older
@@ -80,8 +83,8 @@ def land_snapshot(df: DataFrame, root: str, now: dt.datetime | None = None, mult
     path = f"{root.rstrip('/')}/{snapshot_name(now)}"
     if exists(df.sparkSession, path):
         raise SnapshotExistsError(f"snapshot {path} already exists")
-    writer = df.write.mode("errorifexists").options(**CSV_OPTIONS)
-    writer.csv(path)
+    # A file with line breaks in its text is read by one task, so files stay bounded.
+    df.write.mode("errorifexists").options(**CSV_OPTIONS, maxRecordsPerFile=FILE_ROWS).csv(path)
     return path
 
 
@@ -111,11 +114,13 @@ def latest_snapshot_path(spark: SparkSession, root: str) -> str:
     return f"{root.rstrip('/')}/{max(names)}"
 
 
-def _null_token(c):
-    return F.when((c == F.lit("")) | c.isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(c)
+def _strict(text, value, name: str, kind: str):
+    """``value``, or an error when there is text that gave none."""
+    message = F.concat(F.lit(f"{name} is not a {kind}: "), text)
+    return F.when(text.isNotNull() & value.isNull(), F.raise_error(message).cast("string")).otherwise(value.cast("string"))
 
 
-def read_csv_snapshot(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+def read_csv_snapshot(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Typed trips of one CSV snapshot; raises on a malformed field.
 
     Every field is read as text first, so the missing-value tokens can be
@@ -131,17 +136,13 @@ def read_csv_snapshot(spark: SparkSession, path: str, multi_line: bool = False)
     )
     cols = []
     for name in raw.columns:
-        text = _null_token(F.col(name))
+        text = null_token(F.col(name))
         if name in TIMESTAMP_COLUMNS:
-            cols.append(text.cast("timestamp_ntz").alias(name))
+            cols.append(_strict(text, timestamp_value(text), name, "timestamp").cast("timestamp_ntz").alias(name))
         elif name in INTEGER_COLUMNS or name == "row_ord":
-            d = text.cast("double")
-            whole = F.when(d == F.rint(d), d.cast("long")).otherwise(
-                F.raise_error(F.concat(F.lit(f"{name} is not a whole number: "), text))
-            )
-            cols.append(F.when(text.isNull(), F.lit(None).cast("long")).otherwise(whole).alias(name))
+            cols.append(_strict(text, whole_value(text), name, "whole number").cast("long").alias(name))
         elif name in DOUBLE_COLUMNS:
-            cols.append(text.cast("double").alias(name))
+            cols.append(_strict(text, number_value(text), name, "number").cast("double").alias(name))
         elif name in TEXT_COLUMNS:
             cols.append(text.alias(name))
         else:
