@@ -41,7 +41,7 @@ def text_vectors(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         line = lines[first]
         own = span_hashes(prefix, breaks[line - 1] + 1, breaks[line])
         for lane in range(WIDE):
-            np.add.at(wide[low:high, lane], docs[first], mix(own + np.uint64(BASE) * np.uint64(lane + 1)))
+            np.add.at(wide[low:high, lane], docs[first], mix(own + np.uint64(BASE * (lane + 1) % 2**64)))
         # A shingle stops at the end of its paragraph; short paragraphs have shorter ones.
         shingle = words.copy()
         for i in range(1, SHINGLE):

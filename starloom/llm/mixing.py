@@ -135,8 +135,8 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
     # Equal rows share one count, the mean of theirs, so that the join does not multiply them.
     copies = copies.groupBy("_id", "_a", "_b", "_source").agg(F.round(F.avg("_n")).cast("int").alias("_n")).where("_n > 0")
+    # Whole rows travel as one column, so that no name of theirs can clash.
     key = text_key(F.col(text_col))
-    own = docs.withColumns({"_own_a": key[0], "_own_b": key[1]})
-    same = (F.col("_own_a") == F.col("_a")) & (F.col("_own_b") == F.col("_b")) & own[id_col].eqNullSafe(F.col("_id")) & own[source_col].eqNullSafe(F.col("_source"))
-    columns = [F.col(f"`{c}`") for c in docs.columns]
-    return own.join(copies, same).select(*columns, F.explode(F.sequence(F.lit(1), "_n")).alias("_copy")).drop("_copy")
+    own = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), key[0].alias("_own_a"), key[1].alias("_own_b"))
+    same = (F.col("_own_a") == F.col("_a")) & (F.col("_own_b") == F.col("_b")) & own["row"][id_col].eqNullSafe(F.col("_id")) & own["row"][source_col].eqNullSafe(F.col("_source"))
+    return own.join(copies, same).select("row", F.explode(F.sequence(F.lit(1), "_n"))).select("row.*")

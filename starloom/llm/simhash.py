@@ -186,7 +186,8 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     groups = near_duplicates(docs, id_col, text_col, width, max_bits)
     name = groups.groupBy("group_fingerprint").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", *KEYS)).alias("first"))
     kept = name.select(F.col("first.doc_id").alias("_keep_id"), F.col("first.key_a").alias("_keep_a"), F.col("first.key_b").alias("_keep_b"))
-    key = text_key(F.col(text_col))
-    marked = docs.withColumns({"_own_a": key[0], "_own_b": key[1], "_own_id": F.col(id_col).cast("long")})
+    # Whole rows travel as one column, so that no name of theirs can clash.
+    key, row = text_key(F.col(text_col)), F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    marked = docs.select(row.alias("row"), key[0].alias("_own_a"), key[1].alias("_own_b"), F.col(id_col).cast("long").alias("_own_id"))
     same = F.col("_own_id").eqNullSafe(F.col("_keep_id")) & (F.col("_own_a") == F.col("_keep_a")) & (F.col("_own_b") == F.col("_keep_b"))
-    return marked.join(kept, same, "left_semi").dropDuplicates(["_own_id", "_own_a", "_own_b"]).select(*[F.col(f"`{c}`") for c in docs.columns])
+    return marked.join(kept, same, "left_semi").dropDuplicates(["_own_id", "_own_a", "_own_b"]).select("row.*")

@@ -84,10 +84,14 @@ def search(
     total, asked = rows.agg(F.count("*"), F.count_if("is_query")).first()
     cells, blocks = max(1, -(-total // CELL_VECTORS)), max(1, -(-asked // CELL_QUERIES))
     cells = max(cells, min(total // 256 + 1, vectors.sparkSession.sparkContext.defaultParallelism))
+    # Each row is read once and sent to all its cells, as a query and as a candidate.
     deal = lambda n: F.pmod(F.xxhash64("row", "id"), F.lit(n)).cast("int")
-    all_of = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    asks = rows.where("is_query").select("id", "row", "x", F.lit(0).alias("kind"), deal(blocks).alias("block"), all_of(cells).alias("cell"))
-    held = rows.select("id", "row", "x", F.lit(1).alias("kind"), deal(cells).alias("cell"), all_of(blocks).alias("block"))
+    every = lambda n: F.sequence(F.lit(0), F.lit(n - 1))
+    place = lambda kind, cell, block: F.struct(F.lit(kind).alias("kind"), cell.alias("cell"), block.alias("block"))
+    asks = F.when(F.col("is_query"), F.transform(every(cells), lambda cell: place(0, cell, deal(blocks))))
+    holds = F.transform(every(blocks), lambda block: place(1, deal(cells), block))
+    dealt = rows.select("id", "row", "x", F.explode(F.concat(F.coalesce(asks, F.array().cast("array<struct<kind:int,cell:int,block:int>>")), holds)).alias("to"))
+    dealt = dealt.select("id", "row", "x", "to.kind", "to.cell", "to.block")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         where, queries, best = None, [], {}
@@ -126,7 +130,7 @@ def search(
                         best[width].add(matrix, ids[own], numbers[own])
         yield from results()
 
-    dealt = asks.unionByName(held).repartition("cell", "block").sortWithinPartitions("cell", "block", "kind")
+    dealt = dealt.repartition("cell", "block").sortWithinPartitions("cell", "block", "kind")
     found = dealt.mapInArrow(run, "query_row long, query_id long, vec_id long, score long")
     order = Window.partitionBy("query_row", "query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

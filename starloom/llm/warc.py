@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.frames import join_small, utf8
+from starloom.llm.frames import join_small, stored, utf8
 
 BLOCK_LINES = 1000
 READ_GAP = 1 << 16
@@ -84,15 +84,22 @@ def write_archives(
     """
     folder = folder.rstrip("/")
     rows = pages.select(
-        F.col(id_col).cast("long").alias("page_id"), F.monotonically_increasing_id().alias("row"), F.col(url_col).alias("url"),
+        F.col(id_col).cast("long").alias("page_id"), F.xxhash64(F.col(url_col).isNull(), F.col(url_col)).alias("row"), F.col(url_col).alias("url"),
         url_key(F.col(url_col)).alias("key"), utf8(F.col(html_col)).alias("html"),
     ).withColumns({"size": F.length("html").cast("long"), "digest": F.sha1("html")})
     own = F.struct(F.coalesce("page_id", F.lit(-(2**63))).alias("order"), "row", "page_id")
-    first = rows.where(F.col("size") >= least_revisit_bytes).groupBy("digest").agg(F.max(own).alias("first"), F.count("*").alias("n"))
+    groups = rows.where(F.col("size") >= least_revisit_bytes).groupBy("digest", own.alias("own")).agg(F.count("*").alias("same"))
+    first = groups.groupBy("digest").agg(F.max(F.struct("own", "same")).alias("first"), F.sum("same").alias("n"))
     # Payloads that occur once need no shuffle of their pages; the others are usually few.
-    repeated = first.where("n > 1").select("digest", F.col("first.page_id").alias("first_id"), F.col("first.row").alias("first_row"))
-    linked = join_small(rows, repeated, ["digest"], "left").withColumn("is_revisit", F.coalesce(F.col("first_row") != F.col("row"), F.lit(False)) & (F.col("size") >= least_revisit_bytes))
-    linked = linked.select("page_id", "row", "url", "key", F.when(~F.col("is_revisit"), F.col("html")).alias("html"), "size", "digest", "is_revisit", "first_id", "first_row")
+    repeated = first.where("n > 1").select("digest", F.col("first.own.page_id").alias("first_id"), F.col("first.own.row").alias("first_row"), F.col("first.same").alias("same"))
+    linked = join_small(rows, stored(repeated), ["digest"], "left")
+    leads = F.col("same").isNull() | F.col("page_id").eqNullSafe(F.col("first_id")) & (F.col("row") == F.col("first_row"))
+    columns = ["page_id", "row", "url", "key", "html", "size", "digest", "is_revisit", "first_id", "first_row"]
+    # Rows that repeat the leading capture itself are made again from one of them: a response, then revisits.
+    again = leads & (F.coalesce("same", F.lit(1)) > 1)
+    twins = linked.where(again).dropDuplicates(["digest"]).withColumn("is_revisit", F.explode(F.transform(F.sequence(F.lit(1), "same"), lambda i: i > 1)))
+    linked = linked.where(~again).withColumn("is_revisit", ~leads).select(columns).unionByName(twins.select(columns))
+    linked = linked.withColumn("html", F.when(~F.col("is_revisit"), F.col("html")))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = path = None
