@@ -189,6 +189,7 @@ def encode(docs: DataFrame, vocabulary_file: str, id_col: str = "doc_id", text_c
                 ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
                 ids = pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *ids]))
                 yield pa.RecordBatch.from_arrays([part.column(0), ids], ["doc_id", "ids"])
+        pa.default_memory_pool().release_unused()
 
     return docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).mapInArrow(
         run, f"doc_id {docs.schema[id_col].dataType.simpleString()}, ids array<int>"
