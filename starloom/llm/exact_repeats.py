@@ -120,29 +120,47 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[bytes, list[tuple[int, int, int]]] = {}
+        here: dict[bytes, list[tuple[int, int, int]]] = {}  # the pieces of one anchor
+        whole: list[tuple[int, int, int, int]] = []
         size, before = 0, None
 
+        def close_anchor() -> int:
+            """Set the anchor's pieces aside for sorting, and return their size."""
+            if len(here) == 1:
+                # Equal pieces that no other shares its anchor with repeat whole; nothing is left to compare.
+                [(piece, owners)] = here.items()
+                if len(owners) > 1:
+                    whole.extend((ka, kb, run >> 32, (run >> 32) + len(piece)) for ka, kb, run in owners)
+                    here.clear()
+            held.update(here)
+            added = sum(map(len, here))
+            here.clear()
+            return added
+
         def results() -> pa.RecordBatch:
-            found = []
-            for (piece, owners), hits in zip(held.items(), repeated_starts(list(held), length)):
+            found = whole.copy()
+            for (piece, owners), hits in zip(held.items(), repeated_starts(list(held), length) if held else []):
                 if len(owners) > 1:
                     hits = np.ones(len(hits), bool)
                 edge = np.diff(hits.astype(np.int8), prepend=0, append=0)
                 for a, b in zip(np.flatnonzero(edge == 1).tolist(), np.flatnonzero(edge == -1).tolist()):
                     found += [(ka, kb, (run >> 32) + a, (run >> 32) + b - 1 + length) for ka, kb, run in owners]
+            held.clear()
+            whole.clear()
             columns = zip(*found) if found else [[]] * 4
             return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], [*KEYS, "start", "end"])
 
         for batch in batches:
             for anchor, ka, kb, run, piece in zip(*(c.to_pylist() for c in batch.columns)):
-                if size > SHARD_BYTES and anchor != before:
-                    yield results()
-                    held, size = {}, 0
+                if anchor != before:
+                    size += close_anchor()
+                    if size > SHARD_BYTES or len(whole) > SHARD_BYTES:
+                        yield results()
+                        size = 0
                 before = anchor
-                if piece not in held:
-                    held[piece], size = [], size + len(piece)
-                held[piece].append((ka, kb, run))
-        if held:
+                here.setdefault(piece, []).append((ka, kb, run))
+        close_anchor()
+        if held or whole:
             yield results()
 
     found = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, "key_a long, key_b long, start long, end long")
