@@ -143,17 +143,17 @@ def orphan_rows(child: DataFrame, fks: Sequence[ForeignKey], parents: dict[str,
 def orphan_key_values(
     child: DataFrame, fks: Sequence[ForeignKey], parents: dict[str, DataFrame]
 ) -> DataFrame:
-    """(column_name, key_value, rows) for every non-null key value with no parent row."""
+    """(column_name, key_value, rows) for every non-null key value with no parent row.
+
+    Rows are counted per key value first, so a hot key is combined before any shuffle.
+    """
     parts = []
     for fk in fks:
         keys = _parent_keys(parents[fk.parent_name], fk.parent_key, "_p")
         values = child.select(F.col(fk.column).alias("key_value")).where(F.col("key_value").isNotNull())
-        orphans = values.join(keys, values["key_value"] == keys["_p_key"], "left_anti")
-        parts.append(
-            orphans.groupBy("key_value")
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.lit(fk.column).alias("column_name"), F.col("key_value").cast("long"), "rows")
-        )
+        counts = values.groupBy("key_value").agg(F.count(F.lit(1)).alias("rows"))
+        orphans = counts.join(keys, counts["key_value"] == keys["_p_key"], "left_anti")
+        parts.append(orphans.select(F.lit(fk.column).alias("column_name"), F.col("key_value").cast("long"), "rows"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

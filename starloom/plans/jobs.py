@@ -225,12 +225,12 @@ def _drift(dim: str, stored: DataFrame, built: DataFrame, key: str, id_name: str
 
 def dimension_key_drift(spark: SparkSession, root: str) -> DataFrame:
     """Natural keys whose stored surrogate key differs from a fresh build."""
-    clean = _clean(spark, root)
+    dim_zone, dim_payment, dim_taxi_type = _dims(_clean(spark, root))
     wh = stored_warehouse(spark, root)
     parts = [
-        _drift("zone", wh["wh_zone"], trips.build_dim_zone(clean), "zone", "zone_id"),
-        _drift("payment", wh["wh_payment"], trips.build_dim_payment(clean), "payment", "payment_id"),
-        _drift("taxi_type", wh["wh_taxi_type"], trips.build_dim_taxi_type(clean), "color", "taxi_type_id"),
+        _drift("zone", wh["wh_zone"], dim_zone, "zone", "zone_id"),
+        _drift("payment", wh["wh_payment"], dim_payment, "payment", "payment_id"),
+        _drift("taxi_type", wh["wh_taxi_type"], dim_taxi_type, "color", "taxi_type_id"),
     ]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 

@@ -70,6 +70,8 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 
 FILE_ROWS = 1_000_000
+# Bits of a generated row order that hold the place in a file; the file's rank fills those above.
+PLACE_BITS = 33
 
 
 def land_snapshot(df: DataFrame, root: str, now: dt.datetime | None = None) -> str:
@@ -125,7 +127,8 @@ def read_csv_snapshot(spark: SparkSession, path: str, multi_line: bool = True) -
 
     Every field is read as text first, so the missing-value tokens can be
     turned into NULL before the strict casts run; a value that does not cast
-    fails the job. A ``row_ord`` column, when present, is read as the row order.
+    fails the job. A ``row_ord`` column, when present, is read as the row order; without
+    one, rows are ordered by file name and their place in the file.
     """
     raw = (
         spark.read.options(**CSV_OPTIONS)
@@ -147,4 +150,15 @@ def read_csv_snapshot(spark: SparkSession, path: str, multi_line: bool = True) -
             cols.append(text.alias(name))
         else:
             cols.append(F.col(name))
-    return raw.select(*cols)
+    if "row_ord" in raw.columns:
+        return raw.select(*cols)
+    if not multi_line:
+        raise ValueError("a snapshot without row_ord must be read as whole files, with multi_line")
+    # Whole files are read in order, so the running id keeps each row's place in its file.
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+    names = sorted(f.rsplit("/", 1)[-1] for f in raw.inputFiles())
+    ranks = spark.createDataFrame(list(enumerate(names)), "_rank long, _file string")
+    rows = raw.select(*cols, place.alias("_place"), F.col("_metadata.file_name").alias("_file"))
+    return rows.join(F.broadcast(ranks), "_file").select(
+        (F.shiftleft("_rank", PLACE_BITS) + F.col("_place")).alias("row_ord"), *[F.col(c) for c in raw.columns]
+    )
