@@ -93,8 +93,10 @@ def cleaning_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_trips(spark: SparkSession, root: str) -> DataFrame:
-    """Clean trips with unrounded duration and speed."""
-    return trips.clean_trips(raw_trips(spark, root)).rows
+    """Clean trips with unrounded duration and speed; the audit goes to the log."""
+    cleaned = trips.clean_trips(raw_trips(spark, root))
+    log_audit("trip_records", cleaned.audit)
+    return cleaned.rows
 
 
 def quarantine_rejected_trips(spark: SparkSession, root: str) -> DataFrame:
@@ -311,8 +313,10 @@ def preview(clean: DataFrame, n: int = 3) -> tuple[DataFrame, DataFrame]:
 
 
 def preview_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Fact rows with trip ids 1 to 3 (the zone rows 1 to 3 are the side output)."""
-    return preview(_clean(spark, root))[0]
+    """Fact rows with trip ids 1 to 3; the zone rows 1 to 3 go to the log."""
+    fact, zones = preview(_clean(spark, root))
+    log_rows("dim_zone", zones)
+    return fact
 
 
 # --- stored warehouse checks ------------------------------------------------------
@@ -462,15 +466,26 @@ def clean_snapshot(lines: DataFrame, manifest: DataFrame, cache: bool = False) -
     return SnapshotClean(snapshot, raw, cleaned.rows, cleaned.audit, parsed)
 
 
+def log_rows(name: str, rows: DataFrame) -> None:
+    """Write a report of a few rows to the ``starloom`` log; nothing is computed if its level is above INFO."""
+    if log.isEnabledFor(logging.INFO):
+        for r in rows.collect():
+            log.info("%s: %s", name, r.asDict())
+
+
 def log_audit(snapshot: str, audit: DataFrame) -> None:
-    """Write the cleaning audit (six rows) to the ``starloom`` log."""
+    """Write the cleaning audit (six rows) to the ``starloom`` log; nothing is computed if its level is above INFO."""
+    if not log.isEnabledFor(logging.INFO):
+        return
     for r in audit.collect():
         log.info("%s cleaning %s %s: %d %s", snapshot, r["step"], r["rule"], r["n"], r["unit"])
 
 
 def clean_latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    lines, manifest = _landing(spark, root)
-    return clean_snapshot(lines, manifest).rows
+    """Clean trips of the newest complete snapshot; the audit goes to the log."""
+    snap = clean_snapshot(*_landing(spark, root))
+    log_audit(snap.snapshot, snap.audit)
+    return snap.rows
 
 
 @dataclass
@@ -514,8 +529,12 @@ def transform(lines: DataFrame, manifest: DataFrame) -> TransformReport:
 
 
 def transform_preview(spark: SparkSession, root: str) -> DataFrame:
-    lines, manifest = _landing(spark, root)
-    return transform(lines, manifest).shapes
+    """Shapes of what a transform of the newest snapshot would store; audit and samples go to the log."""
+    report = transform(*_landing(spark, root))
+    log_audit(report.snapshot, report.audit)
+    log_rows("fact_trips", report.fact_preview)
+    log_rows("dim_zone", report.zone_preview)
+    return report.shapes
 
 
 # --- loads ------------------------------------------------------------------------

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import EDGE_ROWS, make_trips
 from starloom.functions import timestamps_to_text
-from starloom.plans import reports, trips, warehouse
+from starloom.plans import jobs, reports, trips, warehouse
 from starloom.sources import files
 from test_landing import BAD, GOOD, _lines, _manifest
 
@@ -91,3 +92,14 @@ def test_landed_files_load_as_the_table_does(spark, clean, scratch, with_order):
     got = reports.load_newest_snapshot(spark, f"{scratch}/raw", f"{scratch}/warehouse")
     want = timestamps_to_text(trips.build_star_schema(clean).fact_trips)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_jobs_log_their_audit_and_samples(spark, data_dir, caplog):
+    root = f"{data_dir}/sf0.001"
+    caplog.set_level(logging.INFO, "starloom")
+    for job, audits, samples in ((jobs.clean_trips, 6, 0), (jobs.clean_latest_snapshot, 6, 0), (jobs.preview_rows, 0, 3), (jobs.transform_preview, 6, 6)):
+        caplog.clear()
+        job(spark, root)
+        logged = [r.getMessage() for r in caplog.records if r.name == "starloom"]
+        assert sum(" cleaning " in m for m in logged) == audits
+        assert sum(m.startswith(("dim_zone: ", "fact_trips: ")) for m in logged) == samples
