@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import bpe, exact_repeats, fingerprints, mixing, passages, quality, simhash, topk, toxicity, warc
-from starloom.llm.frames import new_folder, table, utf8
+from starloom.llm.frames import new_folder, table
 
 
 def fold(id_col: str, folds: int) -> Column:
@@ -85,12 +85,5 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The documents that share a passage of 50 words or more with another, and where.
-
-    ``repeated`` tells whether another document keeps the passage, ``first_id`` the document that a copy repeats.
-    """
-    docs = table(spark, sf_dir, "documents")
-    found = passages.repeated_passages(docs)
-    own = docs.select("doc_id", F.xxhash64(utf8(F.col("text"))).alias("key"))
-    repeated = F.exists("passages", lambda p: p["repeats"]) | (F.col("doc_id") != F.col("first_id"))
-    return own.join(found, "key").select("doc_id", "passages", F.coalesce(repeated, F.lit(False)).alias("repeated"), "first_id")
+    """Every document with its class of documents that share passages of 50 words or more, and where they are."""
+    return passages.passage_classes(table(spark, sf_dir, "documents"))
