@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import bpe, exact_repeats, fingerprints, mixing, passages, quality, simhash, topk, toxicity, warc
+from starloom.llm import bpe, exact_repeats, fingerprints, licenses, mixing, passages, quality, simhash, topk, toxicity, warc
 from starloom.llm.frames import new_folder, table
 
 
@@ -87,3 +87,19 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with its class of documents that share passages of 50 words or more, and where they are."""
     return passages.passage_classes(table(spark, sf_dir, "documents"))
+
+
+def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's licences: where short notices stand, and all labels with the best score."""
+    found = licenses.scan(table(spark, sf_dir, "documents"))
+    notices = F.filter("places", lambda p: p["notice"])
+
+    def labels(places: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda p: p["label"]))), ",")
+
+    return found.select(
+        "doc_id", "n_words", F.size(notices).cast("long").alias("n_base"),
+        F.array_min(notices)["start"].alias("first_word"), F.array_max(notices)["start"].alias("last_word"),
+        labels(notices).alias("base_labels"), labels(F.col("places")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("places", lambda p: p["score"])), F.lit(0.0)).alias("score"),
+    )
