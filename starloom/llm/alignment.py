@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.bpe import WORDS, byte_letters
-from starloom.llm.frames import new_folder
+from starloom.llm.frames import new_folder, small_batches
 from starloom.llm.textops import chunks
 
 FREQUENT_PAIRS = 1_000_000
@@ -36,9 +37,15 @@ FREQUENT_PAIRS = 1_000_000
 HELD_PAIRS = 2_000_000
 """A task passes its pair counts on when it holds more than this many."""
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 """Texts of about this many bytes are encoded at a time."""
 
+KNOWN_WORDS = 300_000
+"""A worker forgets the words it has encoded when it knows more than this."""
+
+STRETCHES = re.compile(r"\s*\S+(?:[^\S ]\s*\S+)*(?:[^\S ]\s*\Z)?|\s+").findall
+"""Cuts a text before each space that follows something else than white space."""
+
 
 class ByteVocabulary:
     """A byte-level BPE vocabulary from its JSON file, without special tokens."""
@@ -55,8 +62,9 @@ class ByteVocabulary:
         self.encoder = tiktoken.Encoding("bytes", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
         self.bytes = by_id({i: t for t, i in ranks.items()})
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return [self.encoder.encode_ordinary(t) for t in texts]
+    def encode(self, text: str) -> list[int]:
+        """The ids of a text, which begins with a space."""
+        return self.encoder.encode_ordinary(text)
 
 
 class PieceVocabulary:
@@ -68,71 +76,129 @@ class PieceVocabulary:
         self.bytes = by_id({
             i: bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else p.replace("▁", " ").encode() for i, p in pieces.items()
         })
+        if any(re.search(rb"[^ ] ", t) for t in self.bytes):
+            raise ValueError("this model has pieces that go on after a word's end")
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return self.model.encode(texts, num_threads=1)
+    def encode(self, text: str) -> list[int]:
+        """The ids of a text, which begins with the space that the model would add."""
+        return self.model.encode(text[1:]) if len(text) > 1 else [self.model.piece_to_id("▁")]
 
 
 def by_id(tokens: dict[int, bytes]) -> list[bytes]:
     return [tokens.get(i, b"") for i in range(max(tokens) + 1)]
 
 
+class Encoder:
+    """Both vocabularies over the same texts.
+
+    Neither has a token that goes on from a word into the space after it, so a text's ids are those
+    of its stretches, and a stretch that comes again is looked up.
+    """
+
+    def __init__(self, a: ByteVocabulary, b: PieceVocabulary):
+        self.both, self.known = (a, b), ({}, {})
+        self.lengths = [np.fromiter(map(len, v.bytes), np.int32) for v in self.both]
+
+    def learn(self, stretches: list[str]) -> None:
+        """Encode many new stretches as one text and cut its ids where they end.
+
+        One that ends in white space would run into the next, and is encoded alone.
+        """
+        alone = [t for t in stretches if t[-1].isspace()]
+        stretches = [t for t in stretches if not t[-1].isspace()]
+        data = [t.encode() for t in stretches]
+        ends = np.cumsum([*map(len, data)])
+        for vocabulary, lengths, known in zip(self.both, self.lengths, self.known):
+            token = vocabulary.bytes.__getitem__
+            # Encoders slow down on very long texts.
+            ids = [i for low in range(0, len(stretches), 200) for i in vocabulary.encode("".join(stretches[low : low + 200]))]
+            if b"".join(map(token, ids)) == b"".join(data):
+                ids = np.array(ids, np.int32)
+                cuts = (4 * np.searchsorted(lengths[ids].cumsum(dtype=np.int64), ends) + 4).tolist()
+                ids = ids.tobytes()
+                known.update(zip(stretches, map(ids.__getitem__, map(slice, [0, *cuts], cuts))))
+                rest = alone
+            else:  # some stretch does not keep its bytes
+                rest = alone + stretches
+            for text in rest:
+                ids = vocabulary.encode(text)
+                known[text] = np.array(ids, np.int32).tobytes() if b"".join(map(token, ids)) == text.encode() else None
+
+    def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray] | None]:
+        """The ids of each text by both vocabularies, or None where one does not keep its bytes."""
+        stretches = [STRETCHES(t) for t in texts]
+        now = set().union(*stretches)
+        new = list(now.difference(self.known[0]))
+        if len(self.known[0]) + len(new) > KNOWN_WORDS:
+            self.known = tuple({t: known[t] for t in now.difference(new)} for known in self.known)
+        if new:
+            self.learn(new)
+        for own in stretches:
+            a, b = (list(map(known.__getitem__, own)) for known in self.known)
+            yield None if None in a or None in b else tuple(np.frombuffer(b"".join(ids), np.int32) for ids in (a, b))
+
+
 _loaded: dict[str, object] = {}
 
 
-def loaded(kind: type, data: bytes):
-    """A vocabulary, parsed once in each worker."""
-    name = kind.__name__ + hashlib.sha256(data).hexdigest()
+def encoder(byte_data: bytes, piece_data: bytes) -> Encoder:
+    """The encoder of two vocabulary files, made once in each worker."""
+    name = hashlib.sha256(byte_data).hexdigest() + hashlib.sha256(piece_data).hexdigest()
     if name not in _loaded:
-        _loaded[name] = kind(data)
+        _loaded.clear()
+        _loaded[name] = Encoder(ByteVocabulary(byte_data), PieceVocabulary(piece_data))
     return _loaded[name]
 
 
-def irregular_groups(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int, int]]:
-    """Where two rising lists of ends with the same last end stop being one to one.
+PROBE = 16
+"""Ends that are compared at first when a run begins."""
 
-    Each group is (first in a, first in b, number in a, number in b); all else is aligned one to one.
+
+def irregular_groups(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Where two rising lists of ends (32-bit, with the same last end) stop being one to one.
+
+    Each group is a row (first in a, number in a, number in b); all else is aligned one to one.
     """
-    a_bytes, b_bytes, size = a.tobytes(), b.tobytes(), a.itemsize
-    a_ends, b_ends = a.tolist(), b.tolist()
+    a_bytes, b_bytes, a_ends, b_ends = a.tobytes(), b.tobytes(), a.tolist(), b.tolist()
     i = j = 0
-    found = []
-    while i < len(a_ends):
-        # Skip the run at this shift: slices double while they are equal, and halve once they differ.
-        step, growing = 1, True
-        while step:
-            low, other, width = i * size, j * size, step * size
-            if i + step <= len(a_ends) and a_bytes[low : low + width] == b_bytes[other : other + width]:
-                i, j = i + step, j + step
-                step = step * 2 if growing else step // 2
-            else:
-                step, growing = step // 2, False
-        if i == len(a_ends):
-            break
-        # The lists differ here; step to their next common end.
-        first, second = i, j
-        while a_ends[i] != b_ends[j]:
-            if a_ends[i] < b_ends[j]:
+    found, number, last = [], int.from_bytes, len(a_ends)
+    while True:
+        # Skip the run at this shift: blocks double while they are equal, and the lowest
+        # bit in which two blocks differ tells where the run stops.
+        width = 4 * PROBE
+        while i < last:
+            differ = number(a_bytes[4 * i : 4 * i + width], "little") ^ number(b_bytes[4 * j : 4 * j + width], "little")
+            if differ:
+                run = ((differ & -differ).bit_length() - 1) >> 5
+                i, j = i + run, j + run
+                break
+            i, j, width = i + width // 4, j + width // 4, 2 * width
+        if i >= last:
+            return np.array(found, np.int64).reshape(-1, 3)
+        # Step to the next common end.
+        first, second, x, y = i, j, a_ends[i], b_ends[j]
+        while x != y:
+            if x < y:
                 i += 1
+                x = a_ends[i]
             else:
                 j += 1
+                y = b_ends[j]
         i, j = i + 1, j + 1
-        found.append((first, second, i - first, j - second))
-    return found
+        found += (first, i - first, j - second)
 
 
-def group_sizes(n_a: int, groups: list[tuple[int, int, int, int]]) -> tuple[np.ndarray, np.ndarray]:
+def group_sizes(n_a: int, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How many tokens of either list each group holds, in order."""
-    if not groups:
-        return np.ones(n_a, np.int32), np.ones(n_a, np.int32)
-    first, _, in_a, in_b = np.array(groups).T
-    place = first - np.cumsum(in_a - 1) + (in_a - 1)
+    first, in_a, in_b = groups.T
+    before = np.cumsum(in_a - 1) - (in_a - 1)
     sizes = np.ones((2, n_a - int((in_a - 1).sum())), np.int32)
-    sizes[:, place] = in_a, in_b
+    sizes[:, first - before] = in_a, in_b
     return sizes[0], sizes[1]
 
 
-ALIGNED = "a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>"
+ALIGNED = "a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>, groups_sha256 string"
+NOTHING = (np.zeros(0, np.int32),) * 4
 
 
 def lists(parts: list[np.ndarray]) -> pa.ListArray:
@@ -141,11 +207,12 @@ def lists(parts: list[np.ndarray]) -> pa.ListArray:
 
 
 def align(docs: DataFrame, byte_file: str, piece_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, a_ids, b_ids, a_sizes, b_sizes): both encodings of every whole text, cut into groups that end together.
+    """(doc_id, a_ids, b_ids, a_sizes, b_sizes, groups_sha256): both encodings of every whole text, cut into groups that end together.
 
     The byte-level vocabulary ``a`` encodes the text after a space, as the piece vocabulary ``b``
     adds one itself. Special strings in a text are plain text. Group ``k`` holds the next
-    ``a_sizes[k]`` and ``b_sizes[k]`` ids. A null or empty text has empty lists, and so has one that a
+    ``a_sizes[k]`` and ``b_sizes[k]`` ids. The digest of the written groups, empty without any, tells whether
+    two runs align a text alike. A null or empty text has empty lists, and so has one that a
     vocabulary does not keep byte for byte. Repeated rows stay, and an empty table gives an empty result.
     Vocabulary files are read where the job is started; their size does not depend on the data.
     """
@@ -156,24 +223,25 @@ def align(docs: DataFrame, byte_file: str, piece_file: str, id_col: str = "doc_i
             files.append(context.broadcast(f.read()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        a, b = loaded(ByteVocabulary, files[0].value), loaded(PieceVocabulary, files[1].value)
-        a_len, b_len = (np.fromiter(map(len, v.bytes), np.int32) for v in (a, b))
-        none = (np.zeros(0, np.int32),) * 4
+        both = encoder(*(f.value for f in files))
+        a_len, b_len = both.lengths
         for batch in batches:
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            sizes = [b" " * len(t) for t in texts]
-            for low, high in chunks(sizes, BATCH_BYTES):
-                spaced, rows = [" " + t for t in texts[low:high]], []
-                for text, a_ids, b_ids in zip(spaced, a.encode(spaced), b.encode(texts[low:high])):
-                    data = text.encode()
-                    if len(data) == 1 or any(b"".join(map(v.bytes.__getitem__, ids)) != data for v, ids in ((a, a_ids), (b, b_ids))):
-                        rows.append(none)
-                        continue
-                    a_ids, b_ids = np.array(a_ids, np.int32), np.array(b_ids, np.int32)
-                    groups = irregular_groups(a_len[a_ids].cumsum(dtype=np.int64), b_len[b_ids].cumsum(dtype=np.int64))
-                    rows.append((a_ids, b_ids, *group_sizes(len(a_ids), groups)))
+            sizes = batch.column(1).cast(pa.binary())
+            for low, high in chunks([b.as_py() or b"" for b in sizes], BATCH_BYTES):
+                rows, digests = [], []
+                for ids in both.encode([" " + (t or "") for t in batch.column(1).slice(low, high - low).to_pylist()]):
+                    if ids is None or a_len[ids[0]].sum() == 1:
+                        rows.append(NOTHING)
+                    else:
+                        ends = a_len[ids[0]].cumsum(dtype=np.int32), b_len[ids[1]].cumsum(dtype=np.int32)
+                        rows.append((*ids, *group_sizes(len(ids[0]), irregular_groups(*ends))))
+                    text = groups_text(*rows[-1])
+                    digests.append(hashlib.sha256(text).hexdigest() if text else "")
                 columns = [lists(list(c)) for c in zip(*rows)]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(low, high - low), *columns], ["doc_id", "a_ids", "b_ids", "a_sizes", "b_sizes"])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(low, high - low), *columns, pa.array(digests, pa.string())],
+                    ["doc_id", "a_ids", "b_ids", "a_sizes", "b_sizes", "groups_sha256"],
+                )
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     return rows.mapInArrow(run, f"doc_id {docs.schema[id_col].dataType.simpleString()}, {ALIGNED}")
@@ -283,7 +351,8 @@ def link_strength(aligned: DataFrame, byte_file: str, piece_file: str) -> DataFr
     """
     spark = aligned.sparkSession
     lengths, folder = token_lengths(spark, byte_file, piece_file), new_folder(spark, "linked-tokens")
-    count_pairs(aligned, lengths).write.parquet(f"{folder}/pairs")
+    with small_batches(spark):
+        count_pairs(aligned, lengths).write.parquet(f"{folder}/pairs")
     counts = spark.read.parquet(f"{folder}/pairs")
     least = frequent(counts)
     top = counts.where(F.col("links") >= least).toArrow().sort_by("pair")
@@ -318,7 +387,8 @@ def link_strength(aligned: DataFrame, byte_file: str, piece_file: str) -> DataFr
 
     kept = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in others)
     found = aligned.mapInArrow(run, kept + "n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, _rare array<long>")
-    found.withColumn("_row", F.monotonically_increasing_id()).write.parquet(f"{folder}/texts")
+    with small_batches(spark):
+        found.withColumn("_row", F.monotonically_increasing_id()).write.parquet(f"{folder}/texts")
     found = spark.read.parquet(f"{folder}/texts")
     rare = counts.where(F.col("links") < least)
     more = found.select("_row", F.explode("_rare").alias("pair")).join(rare, "pair").groupBy("_row").agg(
@@ -331,14 +401,13 @@ def link_strength(aligned: DataFrame, byte_file: str, piece_file: str) -> DataFr
 
 
 SUFFIXES = ",|;"
-_written = [np.zeros(0, "S1")]
+_written: list[bytes] = []
 
 
-def written(n: int) -> np.ndarray:
+def written(n: int) -> list[bytes]:
     """The numbers below ``n`` at least, each with every suffix, as a table made once."""
-    if len(_written[0]) < 3 * n:
-        _written[0] = np.array([f"{i}{s}" for i in range(n) for s in SUFFIXES], "S")
-    return _written[0]
+    _written.extend(f"{i}{s}".encode() for i in range(len(_written) // 3, n) for s in SUFFIXES)
+    return _written
 
 
 def groups_text(a_ids: np.ndarray, b_ids: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> bytes:
@@ -346,11 +415,10 @@ def groups_text(a_ids: np.ndarray, b_ids: np.ndarray, a_sizes: np.ndarray, b_siz
     if not len(a_sizes):
         return b""
     n_a, n_b = np.cumsum(a_sizes), np.cumsum(b_sizes)
-    a, b = a_ids.astype(np.int64) * 3, b_ids.astype(np.int64) * 3
+    a, b = a_ids * 3, b_ids * 3
     a[n_a - 1] += 1
     b[n_b - 1] += 2
-    out = np.empty(len(a) + len(b), np.int64)
+    out = np.empty(len(a) + len(b), np.int32)
     out[np.arange(len(a)) + np.repeat(n_b - b_sizes, a_sizes)] = a
     out[np.arange(len(b)) + np.repeat(n_a, b_sizes)] = b
-    letters = written(int(out.max()) // 3 + 1)[out].view(np.uint8)
-    return letters[letters != 0].tobytes()[:-1]
+    return b"".join(map(written(int(out.max()) // 3 + 1).__getitem__, out.tolist()))[:-1]

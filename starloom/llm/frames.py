@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +45,22 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+BATCH_BYTES = 8 << 20
+"""Rows of about this many bytes are sent to a Python worker at once by ``small_batches``."""
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Bound the bytes that jobs started in this block send to Python workers at once; the session's setting comes back."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def join_small(df: DataFrame, side: DataFrame, on: list[str], how: str) -> DataFrame:
     """Join with a side that is usually tiny: broadcast if it was counted as such, else shuffled."""
     small = len(side.limit(BROADCAST_ROWS + 1).select(on[0]).take(BROADCAST_ROWS + 1)) <= BROADCAST_ROWS

@@ -5,15 +5,13 @@ Each function takes a Spark session and the folder that holds the tables as Parq
 
 from __future__ import annotations
 
-import hashlib
 import os
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import alignment, bpe, exact_repeats, fingerprints, licenses, mixing, passages, quality, simhash, topk, toxicity, warc
-from starloom.llm.frames import new_folder, table
+from starloom.llm.frames import new_folder, small_batches, table
 
 
 def fold(id_col: str, folds: int) -> Column:
@@ -107,18 +105,12 @@ def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-@F.pandas_udf("string")
-def groups_sha256(a_ids: pd.Series, b_ids: pd.Series, a_sizes: pd.Series, b_sizes: pd.Series) -> pd.Series:
-    """The digest of each text's written groups, and an empty string for a text without tokens."""
-    texts = map(alignment.groups_text, a_ids, b_ids, a_sizes, b_sizes)
-    return pd.Series([hashlib.sha256(t).hexdigest() if t else "" for t in texts], dtype=object)
-
-
 def token_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Align two vocabularies in $TOKENIZER_DIR over every document, with the strength of the links between their tokens."""
     files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
     aligned = alignment.align(table(spark, sf_dir, "documents"), *files)
     folder = new_folder(spark, "aligned-tokens")
-    aligned.withColumn("groups_sha256", groups_sha256("a_ids", "b_ids", "a_sizes", "b_sizes")).write.parquet(folder)
+    with small_batches(spark):
+        aligned.write.parquet(folder)
     found = alignment.link_strength(spark.read.parquet(folder), *files)
     return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

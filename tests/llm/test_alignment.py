@@ -17,7 +17,7 @@ FILES = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_
 # Invented texts; special strings, odd spaces and the piece vocabulary's own space sign are there on purpose.
 TEXTS = [
     "The quick brown fox, unbelievably, jumps.", "Übergrößenträger  und\n\tKäse", "漢字かな交じり文 🦄🦄", None, "", " ", "a", "<|endoftext|> and </s><s>",
-    "sign ▁ in a text", "word " * 3000, "antidisestablishmentarianism 1234567890", "The quick brown fox, unbelievably, jumps.", "<0x41>\x00\r\n",
+    "sign ▁ in a text", "word " * 3000, "wow!\x1c", "end.\x1c\x1d next\u3000 one\xa0 two \x85 ", "a\n b\n  c\n\n d \n", "antidisestablishmentarianism 1234567890", "The quick brown fox, unbelievably, jumps.", "<0x41>\x00\r\n",
 ]
 
 
@@ -68,7 +68,7 @@ def test_alignment_equals_comparing_all_ranges(spark, monkeypatch, sent):
     }
     at_most = alignment.frequent
     monkeypatch.setattr(alignment, "frequent", lambda counts: at_most(counts, sent))
-    got = {r[0]: tuple(r)[1:] for r in alignment.link_strength(aligned, *FILES).collect()}
+    got = {r[0]: tuple(r)[1:] for r in alignment.link_strength(aligned, *FILES).drop("groups_sha256").collect()}
     assert got == expected
 
 
@@ -78,7 +78,7 @@ def test_runs_are_skipped_to_the_exact_place():
         last = int(rng.integers(1, 120))
         a, b = (np.unique(np.append(rng.choice(last + 1, int(rng.integers(1, last + 1))), last)) for _ in range(2))
         a, b = a[a > 0], b[b > 0]
-        sizes = alignment.group_sizes(len(a), alignment.irregular_groups(a, b))
+        sizes = alignment.group_sizes(len(a), alignment.irregular_groups(a.astype(np.int32), b.astype(np.int32)))
         common = np.intersect1d(a, b)
         assert a[np.cumsum(sizes[0]) - 1].tolist() == b[np.cumsum(sizes[1]) - 1].tolist() == common.tolist()
 
