@@ -16,12 +16,13 @@ from __future__ import annotations
 
 import hashlib
 import json
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
@@ -40,12 +41,6 @@ HELD_PAIRS = 2_000_000
 BATCH_BYTES = 1 << 20
 """Texts of about this many bytes are encoded at a time."""
 
-KNOWN_WORDS = 300_000
-"""A worker forgets the words it has encoded when it knows more than this."""
-
-STRETCHES = re.compile(r"\s*\S+(?:[^\S ]\s*\S+)*(?:[^\S ]\s*\Z)?|\s+").findall
-"""Cuts a text before each space that follows something else than white space."""
-
 
 class ByteVocabulary:
     """A byte-level BPE vocabulary from its JSON file, without special tokens."""
@@ -62,9 +57,8 @@ class ByteVocabulary:
         self.encoder = tiktoken.Encoding("bytes", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
         self.bytes = by_id({i: t for t, i in ranks.items()})
 
-    def encode(self, text: str) -> list[int]:
-        """The ids of a text, which begins with a space."""
-        return self.encoder.encode_ordinary(text)
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        return [self.encoder.encode_ordinary(" " + t) for t in texts]
 
 
 class PieceVocabulary:
@@ -76,12 +70,9 @@ class PieceVocabulary:
         self.bytes = by_id({
             i: bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else p.replace("▁", " ").encode() for i, p in pieces.items()
         })
-        if any(re.search(rb"[^ ] ", t) for t in self.bytes):
-            raise ValueError("this model has pieces that go on after a word's end")
 
-    def encode(self, text: str) -> list[int]:
-        """The ids of a text, which begins with the space that the model would add."""
-        return self.model.encode(text[1:]) if len(text) > 1 else [self.model.piece_to_id("▁")]
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        return self.model.encode(texts, num_threads=1)
 
 
 def by_id(tokens: dict[int, bytes]) -> list[bytes]:
@@ -89,53 +80,20 @@ def by_id(tokens: dict[int, bytes]) -> list[bytes]:
 
 
 class Encoder:
-    """Both vocabularies over the same texts.
-
-    Neither has a token that goes on from a word into the space after it, so a text's ids are those
-    of its stretches, and a stretch that comes again is looked up.
-    """
+    """Both vocabularies over the same texts, each after one space."""
 
     def __init__(self, a: ByteVocabulary, b: PieceVocabulary):
-        self.both, self.known = (a, b), ({}, {})
+        self.both = a, b
         self.lengths = [np.fromiter(map(len, v.bytes), np.int32) for v in self.both]
 
-    def learn(self, stretches: list[str]) -> None:
-        """Encode many new stretches as one text and cut its ids where they end.
-
-        One that ends in white space would run into the next, and is encoded alone.
-        """
-        alone = [t for t in stretches if t[-1].isspace()]
-        stretches = [t for t in stretches if not t[-1].isspace()]
-        data = [t.encode() for t in stretches]
-        ends = np.cumsum([*map(len, data)])
-        for vocabulary, lengths, known in zip(self.both, self.lengths, self.known):
-            token = vocabulary.bytes.__getitem__
-            # Encoders slow down on very long texts.
-            ids = [i for low in range(0, len(stretches), 200) for i in vocabulary.encode("".join(stretches[low : low + 200]))]
-            if b"".join(map(token, ids)) == b"".join(data):
-                ids = np.array(ids, np.int32)
-                cuts = (4 * np.searchsorted(lengths[ids].cumsum(dtype=np.int64), ends) + 4).tolist()
-                ids = ids.tobytes()
-                known.update(zip(stretches, map(ids.__getitem__, map(slice, [0, *cuts], cuts))))
-                rest = alone
-            else:  # some stretch does not keep its bytes
-                rest = alone + stretches
-            for text in rest:
-                ids = vocabulary.encode(text)
-                known[text] = np.array(ids, np.int32).tobytes() if b"".join(map(token, ids)) == text.encode() else None
-
-    def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray] | None]:
-        """The ids of each text by both vocabularies, or None where one does not keep its bytes."""
-        stretches = [STRETCHES(t) for t in texts]
-        now = set().union(*stretches)
-        new = list(now.difference(self.known[0]))
-        if len(self.known[0]) + len(new) > KNOWN_WORDS:
-            self.known = tuple({t: known[t] for t in now.difference(new)} for known in self.known)
-        if new:
-            self.learn(new)
-        for own in stretches:
-            a, b = (list(map(known.__getitem__, own)) for known in self.known)
-            yield None if None in a or None in b else tuple(np.frombuffer(b"".join(ids), np.int32) for ids in (a, b))
+    def encode(self, texts: list[str]) -> list[tuple[list[int], list[int]]]:
+        """The ids of each text by both vocabularies; none if it is empty or one does not keep its bytes."""
+        found = []
+        for text, *ids in zip(texts, *(v.encode(texts) for v in self.both)):
+            data = b" " + text.encode()
+            kept = text and all(b"".join(map(v.bytes.__getitem__, i)) == data for v, i in zip(self.both, ids))
+            found.append(tuple(ids) if kept else ([], []))
+        return found
 
 
 _loaded: dict[str, object] = {}
@@ -197,13 +155,18 @@ def group_sizes(n_a: int, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return sizes[0], sizes[1]
 
 
-ALIGNED = "a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>, groups_sha256 string"
-NOTHING = (np.zeros(0, np.int32),) * 4
+IDS = ["a_ids", "b_ids", "a_sizes", "b_sizes"]
+
+
+def packed_type(lengths: list[np.ndarray]) -> np.dtype:
+    """How ids are packed: in two bytes each where they fit, else in four."""
+    return np.dtype("<u2" if max(map(len, lengths)) <= 1 << 16 else "<u4")
 
 
-def lists(parts: list[np.ndarray]) -> pa.ListArray:
-    ends = np.cumsum([0, *map(len, parts)], dtype=np.int32)
-    return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *parts]).astype(np.int32))
+def packed_rows(values: np.ndarray, counts: np.ndarray, kind: np.dtype) -> pa.Array:
+    """One value of bytes for each text, from the values of all texts."""
+    ends = np.append(0, np.cumsum(counts)).astype(np.int32) * kind.itemsize
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(values.astype(kind))])
 
 
 def align(docs: DataFrame, byte_file: str, piece_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -211,10 +174,11 @@ def align(docs: DataFrame, byte_file: str, piece_file: str, id_col: str = "doc_i
 
     The byte-level vocabulary ``a`` encodes the text after a space, as the piece vocabulary ``b``
     adds one itself. Special strings in a text are plain text. Group ``k`` holds the next
-    ``a_sizes[k]`` and ``b_sizes[k]`` ids. The digest of the written groups, empty without any, tells whether
-    two runs align a text alike. A null or empty text has empty lists, and so has one that a
-    vocabulary does not keep byte for byte. Repeated rows stay, and an empty table gives an empty result.
-    Vocabulary files are read where the job is started; their size does not depend on the data.
+    ``a_sizes[k]`` and ``b_sizes[k]`` ids. All four are packed as bytes, which ``unpacked`` turns into arrays.
+    The digest of the written groups, empty without any, tells whether two runs align a text alike. A null
+    or empty text has no ids, and neither has one that a vocabulary does not keep byte for byte. Repeated rows
+    stay, and an empty table gives an empty result. Vocabulary files are read where the job is started; their
+    size does not depend on the data.
     """
     context = docs.sparkSession.sparkContext
     files = []
@@ -224,27 +188,40 @@ def align(docs: DataFrame, byte_file: str, piece_file: str, id_col: str = "doc_i
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = encoder(*(f.value for f in files))
-        a_len, b_len = both.lengths
+        kind = packed_type(both.lengths)
         for batch in batches:
-            sizes = batch.column(1).cast(pa.binary())
-            for low, high in chunks([b.as_py() or b"" for b in sizes], BATCH_BYTES):
-                rows, digests = [], []
-                for ids in both.encode([" " + (t or "") for t in batch.column(1).slice(low, high - low).to_pylist()]):
-                    if ids is None or a_len[ids[0]].sum() == 1:
-                        rows.append(NOTHING)
-                    else:
-                        ends = a_len[ids[0]].cumsum(dtype=np.int32), b_len[ids[1]].cumsum(dtype=np.int32)
-                        rows.append((*ids, *group_sizes(len(ids[0]), irregular_groups(*ends))))
-                    text = groups_text(*rows[-1])
-                    digests.append(hashlib.sha256(text).hexdigest() if text else "")
-                columns = [lists(list(c)) for c in zip(*rows)]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(low, high - low), *columns, pa.array(digests, pa.string())],
-                    ["doc_id", "a_ids", "b_ids", "a_sizes", "b_sizes", "groups_sha256"],
-                )
+            texts = [t or "" for t in batch.column(1).to_pylist()]
+            for low, high in chunks(texts, BATCH_BYTES):
+                ids = both.encode(texts[low:high])
+                # Texts follow each other as one text would, since both encodings end where a text ends.
+                a, b = (np.fromiter(chain.from_iterable(i[k] for i in ids), np.int32) for k in (0, 1))
+                n_a, n_b = (np.fromiter((len(i[k]) for i in ids), np.int64, len(ids)) for k in (0, 1))
+                ends = (lengths[i].cumsum(dtype=np.int32) for lengths, i in zip(both.lengths, (a, b)))
+                sizes = group_sizes(len(a), irregular_groups(*ends))
+                per_text = np.diff(np.searchsorted(np.cumsum(sizes[0]), np.append(0, np.cumsum(n_a)), "right"))
+                text, cuts = groups_text(a, b, *sizes)
+                cuts = np.append(0, cuts)[np.append(0, np.cumsum(per_text))].tolist()
+                digests = [hashlib.sha256(text[x : y - 1]).hexdigest() if y > x else "" for x, y in zip(cuts, cuts[1:])]
+                columns = [packed_rows(v, n, kind) for v, n in zip((a, b, *sizes), (n_a, n_b, per_text, per_text))]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(low, high - low), *columns, pa.array(digests, pa.string())], ["doc_id", *IDS, "groups_sha256"])
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, f"doc_id {docs.schema[id_col].dataType.simpleString()}, {ALIGNED}")
+    kinds = "".join(f", {name} binary" for name in IDS)
+    return rows.mapInArrow(run, f"doc_id {docs.schema[id_col].dataType.simpleString()}{kinds}, groups_sha256 string")
+
+
+def unpacked(aligned: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
+    """``aligned`` with its ids and group sizes as arrays."""
+    lengths = token_lengths(aligned.sparkSession, byte_file, piece_file)
+    kept = [f for f in aligned.schema.fields if f.name not in IDS]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = packed_type(lengths.value)
+        for batch in batches:
+            arrays = [pa.array([np.frombuffer(v, kind) for v in batch.column(name).to_pylist()], pa.list_(pa.int32())) for name in IDS]
+            yield pa.RecordBatch.from_arrays([*[batch.column(f.name) for f in kept], *arrays], [*[f.name for f in kept], *IDS])
+
+    return aligned.mapInArrow(run, ", ".join([*[f"`{f.name}` {f.dataType.simpleString()}" for f in kept], *[f"{name} array<int>" for name in IDS]]))
 
 
 @dataclass
@@ -258,9 +235,10 @@ class Groups:
     per_text: np.ndarray
 
     @classmethod
-    def of(cls, batch: pa.RecordBatch) -> Groups:
-        columns = [batch.column(batch.schema.get_field_index(n)) for n in ("a_ids", "b_ids", "a_sizes", "b_sizes")]
-        return cls(*[c.flatten().to_numpy(zero_copy_only=False) for c in columns], columns[2].value_lengths().to_numpy(zero_copy_only=False))
+    def of(cls, batch: pa.RecordBatch, lengths: list[np.ndarray]) -> Groups:
+        kind = packed_type(lengths)
+        values = [np.frombuffer(b"".join(batch.column(name).to_pylist()), kind).astype(np.int32) for name in IDS]
+        return cls(*values, sizes_of(batch, "a_sizes", lengths))
 
     def links(self, a_len: np.ndarray, b_len: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every pair of overlapping tokens as one number, and the position of its text."""
@@ -283,6 +261,11 @@ class Groups:
         return np.concatenate(pairs), np.concatenate(texts)
 
 
+def sizes_of(batch: pa.RecordBatch, name: str, lengths: list[np.ndarray]) -> np.ndarray:
+    """How many packed values each row has."""
+    return pc.binary_length(batch.column(name)).to_numpy(zero_copy_only=False).astype(np.int64) // packed_type(lengths).itemsize
+
+
 def packed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return a.astype(np.int64) << 32 | b
 
@@ -305,14 +288,14 @@ def token_lengths(spark: SparkSession, byte_file: str, piece_file: str):
 
 
 def count_pairs(aligned: DataFrame, lengths) -> DataFrame:
-    """(pair, links, best): how often each two tokens are linked, and whether no token is linked to this ``b`` more often."""
+    """(pair, links): how often each two tokens are linked."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, waiting = (np.zeros(0, np.int64), np.zeros(0, np.int64)), []
         out = lambda: pa.RecordBatch.from_arrays([pa.array(c) for c in held], ["pair", "links"])
         for batch in batches:
             for low in range(0, batch.num_rows, 500):
-                pairs, _ = Groups.of(batch.slice(low, 500)).links(*lengths.value)
+                pairs, _ = Groups.of(batch.slice(low, 500), lengths.value).links(*lengths.value)
                 waiting.append(np.unique(pairs, return_counts=True))
                 if sum(len(p) for p, _ in waiting) > HELD_PAIRS // 2:
                     held, waiting = summed(*(np.concatenate(c) for c in zip(held, *waiting))), []
@@ -322,8 +305,11 @@ def count_pairs(aligned: DataFrame, lengths) -> DataFrame:
         held = summed(*(np.concatenate(c) for c in zip(held, *waiting)))
         yield out()
 
-    counts = aligned.select("a_ids", "b_ids", "a_sizes", "b_sizes").mapInArrow(run, "pair long, links long")
-    counts = counts.groupBy("pair").agg(F.sum("links").alias("links"))
+    return aligned.select(*IDS).mapInArrow(run, "pair long, links long").groupBy("pair").agg(F.sum("links").alias("links"))
+
+
+def with_best(counts: DataFrame) -> DataFrame:
+    """``counts`` with whether no token is linked to this ``b`` more often."""
     other = F.col("pair").bitwiseAND(0xFFFFFFFF)
     most = counts.groupBy(other.alias("b")).agg(F.max("links").alias("most"))  # one row for each token of b
     return counts.join(most, other == F.col("b")).select("pair", "links", (F.col("links") == F.col("most")).alias("best"))
@@ -353,19 +339,18 @@ def link_strength(aligned: DataFrame, byte_file: str, piece_file: str) -> DataFr
     lengths, folder = token_lengths(spark, byte_file, piece_file), new_folder(spark, "linked-tokens")
     with small_batches(spark):
         count_pairs(aligned, lengths).write.parquet(f"{folder}/pairs")
-    counts = spark.read.parquet(f"{folder}/pairs")
+    counts = with_best(spark.read.parquet(f"{folder}/pairs"))
     least = frequent(counts)
     top = counts.where(F.col("links") >= least).toArrow().sort_by("pair")
     known = spark.sparkContext.broadcast([top.column(c).to_numpy() for c in ("pair", "links", "best")])
-    ids = ["a_ids", "b_ids", "a_sizes", "b_sizes"]
-    others = [f for f in aligned.schema.fields if f.name not in ids]
+    others = [f for f in aligned.schema.fields if f.name not in IDS]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, links, best = known.value
         for batch in batches:
             for low in range(0, batch.num_rows, 500):
                 part = batch.slice(low, 500)
-                groups, n = Groups.of(part), part.num_rows
+                groups, n = Groups.of(part, lengths.value), part.num_rows
                 own, text = groups.links(*lengths.value)
                 own, back = np.unique(own, return_inverse=True)
                 at = np.minimum(np.searchsorted(pairs, own), max(len(pairs) - 1, 0))
@@ -379,7 +364,7 @@ def link_strength(aligned: DataFrame, byte_file: str, piece_file: str) -> DataFr
                 left = own[back[rest]][order]
                 ends = np.cumsum(np.append(0, np.bincount(text[rest], minlength=n)), dtype=np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(f.name) for f in others] + [part.column(c).value_lengths().cast(pa.int64()) for c in ("a_ids", "b_ids", "a_sizes")]
+                    [part.column(f.name) for f in others] + [pa.array(sizes_of(part, c, lengths.value)) for c in IDS[:3]]
                     + [pa.array(np.bincount(text, minlength=n)), pa.array(np.bincount(text, top_links[back], n).astype(np.int64)), pa.array(sums)]
                     + [pa.ListArray.from_arrays(ends, left)],
                     [f.name for f in others] + ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "_rare"],
@@ -400,25 +385,20 @@ def link_strength(aligned: DataFrame, byte_file: str, piece_file: str) -> DataFr
     )
 
 
-SUFFIXES = ",|;"
-_written: list[bytes] = []
-
-
-def written(n: int) -> list[bytes]:
-    """The numbers below ``n`` at least, each with every suffix, as a table made once."""
-    _written.extend(f"{i}{s}".encode() for i in range(len(_written) // 3, n) for s in SUFFIXES)
-    return _written
-
-
-def groups_text(a_ids: np.ndarray, b_ids: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> bytes:
-    """Groups written as ``a1,a2|b1;a3|b2,b3``."""
-    if not len(a_sizes):
-        return b""
-    n_a, n_b = np.cumsum(a_sizes), np.cumsum(b_sizes)
-    a, b = a_ids * 3, b_ids * 3
-    a[n_a - 1] += 1
-    b[n_b - 1] += 2
-    out = np.empty(len(a) + len(b), np.int32)
-    out[np.arange(len(a)) + np.repeat(n_b - b_sizes, a_sizes)] = a
-    out[np.arange(len(b)) + np.repeat(n_a, b_sizes)] = b
-    return b"".join(map(written(int(out.max()) // 3 + 1).__getitem__, out.tolist()))[:-1]
+def groups_text(a_ids: np.ndarray, b_ids: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """Groups written as ``a1,a2|b1;a3|b2,b3;`` and where each group's text ends."""
+    n_a, n_b = np.cumsum(a_sizes, dtype=np.int64), np.cumsum(b_sizes, dtype=np.int64)
+    ids, signs = np.empty(len(a_ids) + len(b_ids), np.int32), np.full(len(a_ids) + len(b_ids), ord(","), np.uint8)
+    ids[np.arange(len(a_ids)) + np.repeat(n_b - b_sizes, a_sizes)] = a_ids
+    ids[np.arange(len(b_ids)) + np.repeat(n_a, b_sizes)] = b_ids
+    signs[n_a - 1 + n_b - b_sizes] = ord("|")
+    signs[n_a + n_b - 1] = ord(";")
+    width = len(str(ids.max(initial=0)))
+    letters, shown = np.empty((len(ids), width + 1), np.uint8), np.ones((len(ids), width + 1), bool)
+    letters[:, width] = signs
+    for place in reversed(range(width)):
+        shown[:, place] = (ids > 0) | (place == width - 1)
+        rest = ids // 10
+        letters[:, place] = ids - 10 * rest + ord("0")
+        ids = rest
+    return letters[shown].tobytes(), np.cumsum(shown.sum(axis=1))[n_a + n_b - 1]

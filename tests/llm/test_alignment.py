@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections import Counter
 
@@ -56,9 +57,10 @@ def test_alignment_equals_comparing_all_ranges(spark, monkeypatch, sent):
     alignment.align(docs, *FILES).write.parquet(folder)
     aligned = spark.read.parquet(folder)
     want = list(plain_groups(texts))
-    for row in aligned.collect():
-        parts = [np.array(row[c], np.int64) for c in ("a_ids", "b_ids", "a_sizes", "b_sizes")]
-        assert alignment.groups_text(*parts).decode() == want[row["doc_id"]][1]
+    for row in alignment.unpacked(aligned, *FILES).collect():
+        groups = want[row["doc_id"]][1]
+        assert alignment.groups_text(*[np.array(row[c], np.int64) for c in alignment.IDS])[0].decode().removesuffix(";") == groups
+        assert row["groups_sha256"] == (hashlib.sha256(groups.encode()).hexdigest() if groups else "")
 
     count = Counter(link for links, *_ in want for link in links)
     best = {b: max(n for (_, other), n in count.items() if other == b) for _, b in count}
