@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from starloom.operators.joins import maybe_broadcast
+from starloom.operators.local import settled
 
 
 def _missing(df: DataFrame, column: str, nan_as_null: bool = True) -> Column:
@@ -177,8 +178,8 @@ def repeated_keys(df: DataFrame, key: str, columns: Sequence[str] | None = None)
         .groupBy(key)
         .agg(F.count(F.lit(1)).cast("long").alias("copies"))
         .where(F.col("copies") > 1)
-        .persist()
     )
+    per_key = settled(per_key)
     repeated = maybe_broadcast(per_key.select(key), per_key.count())
     versions = (
         df.join(repeated, key, "left_semi")
@@ -190,6 +191,79 @@ def repeated_keys(df: DataFrame, key: str, columns: Sequence[str] | None = None)
     return per_key.join(versions, key).select(key, "copies", "versions")
 
 
+@dataclass(frozen=True)
+class Check:
+    """One constraint of one table: ``kind`` is not_null, primary_key, unique, foreign_key or orphan_rows.
+
+    The last two name the ``parent`` table whose keys must hold the values of ``columns``.
+    """
+
+    table: str
+    kind: str
+    columns: tuple[str, ...]
+    parent: ForeignKey | None = None
+
+
+def count_violations(tables: dict[str, DataFrame], declared: Sequence[Check]) -> DataFrame:
+    """(table_name, check_name, column_name, violations) of all checks, reading each table once.
+
+    Every row yields its key under each check, and a missing value only where a check forbids it. One hash
+    aggregate counts equal keys of all checks together, combining them where the rows lie. Whether a key
+    repeats is then seen from its count, and whether it has a parent from a join with the parents' keys, so no
+    constraint needs a scan or a distinct count of its own.
+    """
+    nothing = F.lit(None)
+
+    def entry(number: int, df: DataFrame, check: Check) -> Column:
+        ids = [nothing, nothing]
+        text = nothing
+        if check.kind == "unique":
+            text = F.col(check.columns[0]).cast("string")
+        elif check.kind != "not_null":
+            ids = [*[F.col(c) for c in check.columns], nothing][:2]
+        fields = [F.lit(number).alias("check"), *[i.cast("long").alias(n) for i, n in zip(ids, ("a", "b"))], text.cast("string").alias("text")]
+        found = F.struct(*fields)
+        return F.when(_missing(df, check.columns[0]), found) if check.kind == "not_null" else found
+
+    entries, parents = [], []
+    for name in dict.fromkeys(c.table for c in declared):
+        own = [entry(i, tables[name], c) for i, c in enumerate(declared) if c.table == name]
+        entries.append(tables[name].select(F.inline(F.array_compact(F.array(*own)))))
+    for i, check in enumerate(declared):
+        if check.parent is not None:
+            key = F.col(check.parent.parent_key).cast("long").alias("_id")
+            parents.append(tables[check.parent.parent_name].select(F.lit(i).alias("_check"), key).where("_id IS NOT NULL"))
+    counts = entries[0]
+    for more in entries[1:]:
+        counts = counts.unionByName(more)
+    counts = counts.groupBy("check", "a", "b", "text").agg(F.count(F.lit(1)).alias("n"))
+    for flag, column in (("_a", "a"), ("_b", "b")):
+        counts = counts.withColumn(flag, F.lit(False)) if not parents else _with_parents(counts, parents, flag, column)
+
+    n, check = F.col("n"), F.col("check")
+    numbers = {kind: [i for i, c in enumerate(declared) if c.kind == kind] for kind in ("not_null", "primary_key", "unique", "foreign_key")}
+    violations = (
+        F.when(check.isin(numbers["not_null"]), n)
+        .when(check.isin(numbers["primary_key"]), F.when(F.col("a").isNull(), n).otherwise(n - 1))
+        .when(check.isin(numbers["unique"]), F.when(F.col("text").isNull(), 0).otherwise(n - 1))
+        .when(check.isin(numbers["foreign_key"]), F.when(F.col("a").isNull() | F.col("_a"), 0).otherwise(n))
+        .otherwise(F.when(F.col("_a") & F.col("_b"), 0).otherwise(n))
+    )
+    totals = counts.agg(*[F.sum(F.when(check == i, violations)).alias(f"_{i}") for i in range(len(declared))])
+    rows = [(c.table, c.kind, ",".join(c.columns), f"_{i}") for i, c in enumerate(declared)]
+    return _rows(rows, ["table_name", "check_name", "column_name", "violations"], totals)
+
+
+def _with_parents(counts: DataFrame, parents: list[DataFrame], flag: str, column: str) -> DataFrame:
+    """``counts`` with whether a check's parent table holds the key in ``column``."""
+    keys = parents[0]
+    for more in parents[1:]:
+        keys = keys.unionByName(more)
+    keys = settled(keys.distinct()).withColumn(flag, F.lit(True))
+    joined = counts.join(keys, (F.col("check") == F.col("_check")) & (F.col(column) == F.col("_id")), "left")
+    return joined.drop("_check", "_id").withColumn(flag, F.coalesce(flag, F.lit(False)))
+
+
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """(table_name, rows) for each table, 0 for an empty one."""
     parts = [

@@ -4,24 +4,24 @@ Spark has no row order, and a global ``row_number()`` window moves every row to
 one task. Both numbering operators here split the rows into buckets that follow
 the order (a monotone function of the order key), count each bucket, turn the
 counts into offsets over that small table, and number the rows inside each
-bucket. Buckets are computed from literals fixed before the numbering job, so
-re-running a stage after a lost executor gives the same ids.
+bucket. A row's bucket depends on its key alone, so re-running a stage after a
+lost executor gives the same ids.
 """
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows numbered in one task when a key table is known to be this small.
-SINGLE_TASK_ROWS = 1_000_000
-# Upper bound on buckets; the offsets table broadcast back has at most this many rows.
-MAX_BUCKETS = 1_000_000
-# How many times finer than rows/SINGLE_TASK_ROWS the key range of sequential ids is cut.
-OVERSPLIT = 64
+from starloom.operators.joins import maybe_broadcast
+from starloom.operators.local import LOCAL_ROWS, from_arrow, local_table
+
+# Order keys, and so rows at most, of one bucket of sequential ids.
+BUCKET_WIDTH = 1 << 18
+# Buckets whose counts are summed up together before the running sum.
+BLOCK_BUCKETS = 1 << 10
+# Where rows without an order key go: behind all others.
+LAST_BUCKET = (1 << 63) - 1
 # Cut points sampled for string keys; the bucket expression compares against them.
 STRING_CUTS = 1023
 
@@ -29,78 +29,63 @@ _BUCKET = "_key_bucket"
 _OFFSET = "_key_offset"
 
 
-def _offsets(bucketed: DataFrame) -> DataFrame:
-    """Rows before each bucket, from per-bucket counts (one row per bucket)."""
-    counts = bucketed.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, 0)
-    return counts.select(_BUCKET, (F.sum("_n").over(running) - F.col("_n")).alias(_OFFSET))
+def order_bucket(order_col: str, width: int = BUCKET_WIDTH) -> Column:
+    """The smallest key of the fixed-width bucket that a row's order key lies in."""
+    key = F.col(order_col).cast("long")
+    return F.coalesce(key - F.pmod(key, F.lit(width)), F.lit(LAST_BUCKET))
 
 
-def _number_in_buckets(bucketed: DataFrame, order: list[Column], id_name: str, columns: list[str]) -> DataFrame:
-    offsets = F.broadcast(_offsets(bucketed))
-    within = Window.partitionBy(_BUCKET).orderBy(*order)
-    return (
-        bucketed.join(offsets, _BUCKET)
-        .select(
-            (F.col(_OFFSET) + F.row_number().over(within)).cast("long").alias(id_name),
-            *[F.col(c) for c in columns],
-        )
-    )
+def bucket_counts(df: DataFrame, order_col: str, width: int = BUCKET_WIDTH) -> DataFrame:
+    """(bucket, rows) of the buckets that hold any row."""
+    return df.groupBy(order_bucket(order_col, width).alias("bucket")).agg(F.count(F.lit(1)).alias("rows"))
 
 
-@dataclass(frozen=True)
-class KeyRange:
-    """Smallest and largest order key and the row count (NULL keys included)."""
+def bucket_offsets(counts: DataFrame, width: int = BUCKET_WIDTH) -> DataFrame:
+    """(bucket, rows before it), by prefix sums on two levels.
 
-    lo: int | None
-    hi: int | None
-    n: int
-
-
-def key_range_columns(order_col: str) -> list[Column]:
-    """Aggregate columns ``lo``, ``hi``, ``n`` that :func:`key_range_of` reads."""
-    key = F.col(order_col)
-    return [F.min(key).alias("lo"), F.max(key).alias("hi"), F.count(F.lit(1)).alias("n")]
+    Blocks of neighbouring buckets are summed first. Only their few totals are run through in
+    one task; inside a block, buckets are summed in parallel with other blocks.
+    """
+    block = F.col("bucket") - F.pmod("bucket", F.lit(width * BLOCK_BUCKETS))
+    counts = counts.withColumn("_block", block)
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    totals = counts.groupBy("_block").agg(F.sum("rows").alias("_total"))
+    totals = totals.select("_block", F.coalesce(F.sum("_total").over(before.orderBy("_block")), F.lit(0)).alias("_before"))
+    inner = F.coalesce(F.sum("rows").over(before.partitionBy("_block").orderBy("bucket")), F.lit(0))
+    return counts.withColumn("_inner", inner).join(totals, "_block").select(
+        F.col("bucket").alias(_BUCKET), (F.col("_before") + F.col("_inner")).alias(_OFFSET)
+    )
 
 
-def key_range_of(row) -> KeyRange:
-    lo, hi = row["lo"], row["hi"]
-    return KeyRange(None if lo is None else int(lo), None if hi is None else int(hi), int(row["n"] or 0))
+def _number_in_buckets(bucketed: DataFrame, offsets: DataFrame, order: list[Column], id_name: str, columns: list[str]) -> DataFrame:
+    within = Window.partitionBy(_BUCKET).orderBy(*order)
+    return bucketed.join(offsets, _BUCKET).select(
+        (F.col(_OFFSET) + F.row_number().over(within)).cast("long").alias(id_name), *[F.col(c) for c in columns]
+    )
 
 
 def sequential_ids(
     df: DataFrame,
     order_col: str,
     id_name: str,
-    rows_per_bucket: int = SINGLE_TASK_ROWS,
-    key_range: KeyRange | None = None,
+    width: int = BUCKET_WIDTH,
+    counts: DataFrame | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Number rows 1..N without gaps in ascending ``order_col`` (integral, unique).
 
-    The key range is cut into equal-width buckets. Because keys are unique
-    integers, a bucket can never hold more rows than its width, whatever the key
-    density elsewhere. The range is split ``OVERSPLIT`` times finer than the row
-    count alone would ask for, so uneven keys still give small buckets, and the
-    bucket count is capped at ``MAX_BUCKETS`` so the offsets table stays
-    broadcastable. NULL keys come last. One small aggregate job reads the key
-    range first, unless the caller already has it as ``key_range`` (from
-    :func:`key_range_columns` in an aggregate it runs anyway); the bounds are
-    then fixed literals, so recomputing a lost stage gives the same ids.
+    Rows are cut into buckets of ``width`` order keys. Because keys are unique integers, no bucket
+    holds more rows than that, however unevenly the keys lie: keys built from a file's
+    rank and a line number leave wide gaps, whose buckets simply do not occur. NULL keys come
+    last. ``counts`` are the rows of each bucket if the caller counted them in another pass
+    (see :func:`bucket_counts`), which saves a scan here, and ``buckets`` is their number if known,
+    so that few offsets are broadcast. Rows are shuffled once.
     """
-    key = F.col(order_col)
-    if key_range is None:
-        key_range = key_range_of(df.agg(*key_range_columns(order_col)).first())
-    n = key_range.n
-    lo = key_range.lo if key_range.lo is not None else 0
-    hi = key_range.hi if key_range.hi is not None else 0
-    wanted = max(1, math.ceil(n / rows_per_bucket)) * OVERSPLIT
-    buckets = max(1, min(MAX_BUCKETS, wanted, hi - lo + 1))
-    width = max(1, math.ceil((hi - lo + 1) / buckets))
-    bucket = F.when(key.isNull(), F.lit(buckets + 1)).otherwise(
-        F.floor((key.cast("long") - F.lit(lo)) / F.lit(width)).cast("long")
-    )
-    bucketed = df.withColumn(_BUCKET, bucket)
-    return _number_in_buckets(bucketed, [key.asc_nulls_last()], id_name, df.columns)
+    offsets = bucket_offsets(counts if counts is not None else bucket_counts(df, order_col, width), width)
+    if buckets is not None:
+        offsets = maybe_broadcast(offsets, buckets)
+    bucketed = df.withColumn(_BUCKET, order_bucket(order_col, width))
+    return _number_in_buckets(bucketed, offsets, [F.col(order_col).asc_nulls_last()], id_name, df.columns)
 
 
 def _split_tree(key: Column, cuts: list, base: int) -> Column:
@@ -113,37 +98,31 @@ def _split_tree(key: Column, cuts: list, base: int) -> Column:
     ).otherwise(_split_tree(key, cuts[mid + 1 :], base + mid + 1))
 
 
-def dimension_keys(
-    values: DataFrame,
-    key: str,
-    id_name: str,
-    single_task_rows: int = SINGLE_TASK_ROWS,
-) -> DataFrame:
+def dimension_keys(values: DataFrame, key: str, id_name: str, local_rows: int = LOCAL_ROWS) -> DataFrame:
     """Number the rows of a key table 1..N in ascending ``key``, NULL last.
 
     ``values`` holds one row per natural key (other columns ride along). Strings
     compare by UTF-8 bytes, which is code-point order, so ``Unknown`` precedes
-    ``cash``. A key table of at most ``single_task_rows`` rows (checked by a count)
-    is numbered in one task; a larger one is cut by sampled key bounds into
-    buckets that are numbered in parallel.
+    ``cash``. A key table of at most ``local_rows`` rows is sorted once and kept as
+    local data, which its many readers need not compute again. A larger one is cut by
+    sampled key bounds into buckets that are numbered in parallel.
     """
-    values = values.persist()
-    n = values.count()
     k = F.col(key)
     order = [k.asc_nulls_last()]
-    if n <= single_task_rows:
-        w = Window.orderBy(*order)
-        numbered = values.select(F.row_number().over(w).cast("long").alias(id_name), *values.columns)
-        # A small dimension is read by every lookup and check; keep it once numbered.
-        return numbered.persist()
-    fraction = min(1.0, 20.0 * STRING_CUTS / n)
+    table = local_table(values.orderBy(*order), local_rows)
+    if table is not None:
+        return from_arrow(values, table, id_name)
+    values = values.persist()  # read for the sample, the counts and the result
+    fraction = min(1.0, 20.0 * STRING_CUTS / values.count())
     sample = sorted(
         r[0] for r in values.where(k.isNotNull()).select(k).sample(fraction=fraction, seed=17).collect()
     )
     step = max(1, len(sample) // (STRING_CUTS + 1))
     cuts = sorted(set(sample[step::step][:STRING_CUTS]))
-    bucket = F.when(k.isNull(), F.lit(len(cuts) + 1)).otherwise(_split_tree(k, cuts, 0))
-    return _number_in_buckets(values.withColumn(_BUCKET, bucket), order, id_name, values.columns)
+    bucket = F.when(k.isNull(), F.lit(len(cuts) + 1)).otherwise(_split_tree(k, cuts, 0)).cast("long")
+    bucketed = values.withColumn(_BUCKET, bucket)
+    counts = bucketed.groupBy(F.col(_BUCKET).alias("bucket")).agg(F.count(F.lit(1)).alias("rows"))
+    return _number_in_buckets(bucketed, F.broadcast(bucket_offsets(counts, 1)), order, id_name, values.columns)
 
 
 def sort_positions(values: DataFrame, key: str, position: str = "pos") -> DataFrame:

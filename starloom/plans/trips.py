@@ -32,7 +32,8 @@ from starloom.functions import duration_minutes, nan_to_null, round_half_even, s
 from starloom.operators import cleaning
 from starloom.operators.cleaning import Rule
 from starloom.operators.joins import checked_lookup_side, lookup
-from starloom.operators.keys import KeyRange, dimension_keys, key_range_of, sequential_ids
+from starloom.operators.keys import dimension_keys, order_bucket, sequential_ids
+from starloom.operators.local import settled
 from starloom.operators.modelling import build_simple_dim, dedupe_keep_first, union_roles
 
 # Columns of a trip as landed in CSV, in file order.
@@ -197,18 +198,21 @@ PROFILE_SOURCES = (
     ("payment", 0, "payment", None),
     ("color", 0, "color", None),
 )
+# Rows are also counted by their place in the row order, for numbering them later.
+ORDER = "order"
 
 
-def value_profile(clean: DataFrame, dims: tuple[str, ...] = ("zone", "payment", "color")) -> DataFrame:
+def value_profile(clean: DataFrame, dims: tuple[str, ...] = ("zone", "payment", "color", ORDER)) -> DataFrame:
     """One row per (dim, role, value, borough) of the clean rows, with row statistics.
 
     Columns: ``dim``, ``role``, ``value``, ``borough``, ``first_ord`` and
     ``last_ord`` (smallest and largest ``row_ord``) and ``rows``. Every clean
-    row yields one entry per source in :data:`PROFILE_SOURCES`, and a hash
-    aggregate combines them map-side, so one scan of the clean rows feeds every
-    dimension, the fact's key range and its key check. The result has one row
-    per distinct natural key (per borough, for zones), whatever the row count,
-    and a zone holding a large share of the trips is summed before the shuffle.
+    row yields one entry per source in :data:`PROFILE_SOURCES`, and one for the
+    bucket of its ``row_ord``. A hash aggregate combines them map-side, so one scan of
+    the clean rows feeds every dimension, the fact's numbering and its key check. The
+    result has one row per distinct natural key (per borough, for zones) and one per
+    bucket of up to 262,144 rows, and a zone holding a large share of the trips is
+    summed before the shuffle.
     """
     entries = [
         F.struct(
@@ -221,6 +225,12 @@ def value_profile(clean: DataFrame, dims: tuple[str, ...] = ("zone", "payment",
         for dim, role, value, borough in PROFILE_SOURCES
         if dim in dims
     ]
+    if ORDER in dims:
+        nothing = F.lit(None).cast("string")
+        entries.append(F.struct(
+            F.lit(ORDER).alias("dim"), F.lit(0).cast("long").alias("role"),
+            order_bucket("row_ord").cast("string").alias("value"), nothing.alias("borough"), F.col("row_ord").alias("row_ord"),
+        ))
     return (
         clean.select(F.inline(F.array(*entries)))
         .groupBy("dim", "role", "value", "borough")
@@ -258,10 +268,10 @@ class Dimensions:
 def build_dimensions(clean: DataFrame) -> Dimensions:
     """All three dimensions from one scan of ``clean`` (through :func:`value_profile`).
 
-    The profile is small, one row per natural key, and is kept in memory for
-    the dimensions and the fact check that read it.
+    The profile is small, and is computed once for the dimensions, the fact
+    check and the numbering that read it.
     """
-    profile = value_profile(clean).persist()
+    profile = settled(value_profile(clean))
     dim_zone = dimension_keys(zone_first_borough_of(profile), "zone", "zone_id").select("zone_id", "zone", "borough")
     payments = _profile_part(profile, "payment").select(F.col("value").alias("payment"))
     colors = _profile_part(profile, "color").select(F.col("value").alias("color"))
@@ -276,7 +286,7 @@ def zone_borough_conflicts(clean: DataFrame) -> DataFrame:
     Both the counts and the kept borough come from one zone profile of the clean
     rows, so the rows are scanned once.
     """
-    profile = value_profile(clean, ("zone",)).persist()
+    profile = settled(value_profile(clean, ("zone",)))
     per_pair = profile.groupBy(F.col("value").alias("zone"), "borough").agg(F.sum("rows").alias("_n"))
     per_zone = per_pair.groupBy("zone").agg(
         F.count(F.lit(1)).cast("long").alias("n_boroughs"),
@@ -296,9 +306,13 @@ def dropoff_only_zones(clean: DataFrame) -> DataFrame:
     return dropoffs.join(pickups, dropoffs["zone"].eqNullSafe(pickups["zone"]), "left_anti")
 
 
-def fact_keys(clean: DataFrame, key_range: KeyRange | None = None) -> DataFrame:
-    """Clean rows numbered 1..N without gaps in row order, as ``trip_id``."""
-    return sequential_ids(clean, "row_ord", "trip_id", key_range=key_range)
+def fact_keys(clean: DataFrame, profile: DataFrame | None = None, buckets: int | None = None) -> DataFrame:
+    """Clean rows numbered 1..N without gaps in row order, as ``trip_id``.
+
+    With a value profile of ``clean``, the rows are read once; without one, a narrow scan counts them first.
+    """
+    counts = None if profile is None else _profile_part(profile, ORDER).select(F.col("value").cast("long").alias("bucket"), "rows")
+    return sequential_ids(clean, "row_ord", "trip_id", counts=counts, buckets=buckets)
 
 
 def lookup_role_keys(df: DataFrame, dim_zone: DataFrame) -> DataFrame:
@@ -349,53 +363,39 @@ def key_lookups(
 
 
 def assemble_fact(
-    clean: DataFrame, dim_zone: DataFrame, dim_payment: DataFrame, dim_taxi_type: DataFrame
+    clean: DataFrame,
+    dim_zone: DataFrame,
+    dim_payment: DataFrame,
+    dim_taxi_type: DataFrame,
+    profile: DataFrame | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Keys, trip ids and rounding, without the resolution check.
 
     Keys are looked up before the rows are numbered, so the one shuffle of the
-    numbering moves integer keys rather than zone and payment text.
+    numbering moves integer keys rather than zone and payment text. The rows are counted
+    by the profile, or by a scan of their own that looks nothing up.
     """
-    keyed = key_lookups(clean, dim_zone, dim_payment, dim_taxi_type)
-    return project_fact(fact_keys(keyed))
+    profile = profile if profile is not None else value_profile(clean, (ORDER,))
+    return project_fact(fact_keys(key_lookups(clean, dim_zone, dim_payment, dim_taxi_type), profile, buckets))
 
 
 def fact_checks(
     profile: DataFrame, dim_zone: DataFrame, dim_payment: DataFrame, dim_taxi_type: DataFrame
-) -> tuple[int, KeyRange]:
-    """Unresolved key cells the fact would hold, and its ``row_ord`` range, in one job.
+) -> tuple[int, int]:
+    """Unresolved key cells the fact would hold, and the number of its ``row_ord`` buckets, in one job.
 
     A key cell stays NULL exactly when its value (NULL matching NULL) has no row
     in the dimension, so the count is the profile rows of each key role that an
     anti-join finds missing from the dimension, weighted by their row counts.
-    Every table involved has one row per natural key. The key range comes from
-    the colour entries, one per clean row.
     """
-    parts = [
-        ("zone", 0, dim_zone, "zone"),
-        ("zone", 1, dim_zone, "zone"),
-        ("payment", 0, dim_payment, "payment"),
-        ("color", 0, dim_taxi_type, "color"),
-    ]
-    no_range = [F.lit(None).cast("long").alias(c) for c in ("lo", "hi", "n")]
-    pieces = []
-    for dim, role, table, key in parts:
-        part = _profile_part(profile, dim, role)
-        parents = table.select(F.col(key).alias("_parent"))
+    pieces = _profile_part(profile, ORDER).select(F.lit(0).cast("long").alias("missing"), F.lit(1).alias("bucket"))
+    for dim, table, key in (("zone", dim_zone, "zone"), ("payment", dim_payment, "payment"), ("color", dim_taxi_type, "color")):
+        part, parents = _profile_part(profile, dim), table.select(F.col(key).alias("_parent"))
         missing = part.join(parents, part["value"].eqNullSafe(parents["_parent"]), "left_anti")
-        pieces.append(missing.select(F.col("rows").alias("_missing"), *no_range))
-    colors = _profile_part(profile, "color").select(
-        F.lit(0).cast("long").alias("_missing"),
-        F.col("first_ord").alias("lo"),
-        F.col("last_ord").alias("hi"),
-        F.col("rows").alias("n"),
-    )
-    for piece in pieces:
-        colors = colors.unionByName(piece)
-    row = colors.agg(
-        F.sum("_missing").alias("missing"), F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.sum("n").alias("n")
-    ).first()
-    return int(row["missing"] or 0), key_range_of(row)
+        pieces = pieces.unionByName(missing.select(F.col("rows").alias("missing"), F.lit(0).alias("bucket")))
+    row = pieces.agg(F.sum("missing").alias("missing"), F.sum("bucket").alias("buckets")).first()
+    return int(row["missing"] or 0), int(row["buckets"] or 0)
 
 
 def build_fact(
@@ -407,17 +407,15 @@ def build_fact(
 ) -> DataFrame:
     """The trip fact; raises :class:`UnresolvedKeysError` when any key would stay NULL.
 
-    The check and the ``row_ord`` range that numbering needs are read from the
-    value profile of ``clean`` (pass the one the dimensions came from to skip
-    its scan), so the fact's rows are computed once, by whatever consumes it,
-    with one shuffle for the numbering.
+    The check and the row counts that numbering needs are read from the value
+    profile of ``clean`` (pass the one the dimensions came from to skip its scan), so
+    the fact's rows are computed once, by whatever consumes it, with one shuffle.
     """
-    profile = profile if profile is not None else value_profile(clean)
-    n, key_range = fact_checks(profile, dim_zone, dim_payment, dim_taxi_type)
+    profile = profile if profile is not None else settled(value_profile(clean))
+    n, buckets = fact_checks(profile, dim_zone, dim_payment, dim_taxi_type)
     if n:
         raise UnresolvedKeysError(f"{n} foreign key cell(s) of fact_trips did not resolve")
-    keyed = key_lookups(clean, dim_zone, dim_payment, dim_taxi_type)
-    return project_fact(fact_keys(keyed, key_range))
+    return assemble_fact(clean, dim_zone, dim_payment, dim_taxi_type, profile, buckets)
 
 
 @dataclass

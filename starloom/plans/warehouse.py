@@ -3,14 +3,18 @@
 Parquet enforces no key or NOT NULL constraint, so the declaration below drives
 set-based checks that count violations (:mod:`starloom.operators.checks`). A
 load validates everything first and raises before writing anything, so a bad
-build can never empty the warehouse. Tables are then replaced parents first,
-each with exactly its declared columns and types, and verified by reading back.
-Overwriting makes a rerun - also one after a stop half-way - converge on the
-same four tables without doubled rows.
+build can never empty the warehouse.
+
+Every load writes its tables into a version folder of their own, parents first, each with exactly
+its declared columns and types. Only when all are complete does an empty marker file, whose name
+holds a number and the version, make them current. Creating it is one atomic step, so readers see the
+tables of the load before or all of the new ones, and a stop half-way leaves nothing but an
+unused folder. Older versions stay until their owner deletes them.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -19,7 +23,10 @@ from pyspark.sql import functions as F
 
 from starloom.functions import timestamps_to_text
 from starloom.operators import checks
-from starloom.operators.checks import ForeignKey
+from starloom.operators.checks import Check, ForeignKey
+from starloom.sources import folders
+
+COMMITS, VERSIONS = "commits", "versions"
 
 
 @dataclass(frozen=True)
@@ -152,28 +159,21 @@ def orphan_key_values(tables: dict[str, DataFrame], specs: list[TableSpec]) -> D
     return checks.orphan_key_values(tables[fact.name], list(fact.foreign_keys), tables)
 
 
-def validate(tables: dict[str, DataFrame], specs: list[TableSpec], orphan_rows: bool = False) -> DataFrame:
-    """All constraint checks as (table_name, check_name, column_name, violations)."""
-    def tagged(df: DataFrame, name: str) -> DataFrame:
-        return df.select("table_name", F.lit(name).alias("check_name"), "column_name", "violations")
-
-    parts = [
-        tagged(check_not_null(tables, specs), "not_null"),
-        tagged(check_primary_key(tables, specs), "primary_key"),
-        tagged(check_unique(tables, specs), "unique"),
-        tagged(check_foreign_keys(tables, specs), "foreign_key"),
-    ]
+def declared_checks(specs: list[TableSpec], orphan_rows: bool = False) -> list[Check]:
+    """Every constraint of the declared tables; ``orphan_rows`` adds the fact rows without a zone."""
+    found = [Check(s.name, "not_null", (c,)) for s in specs for c in s.non_key_columns]
+    found += [Check(s.name, "primary_key", (s.primary_key,)) for s in specs]
+    found += [Check(s.name, "unique", (c,)) for s in specs for c in s.unique]
+    found += [Check(s.name, "foreign_key", (fk.column,), fk) for s in specs for fk in s.foreign_keys]
     if orphan_rows:
         fact, fks = zone_keys(specs)
-        parts.append(
-            count_orphan_rows(tables, specs).select(
-                F.lit(fact.name).alias("table_name"),
-                F.lit("orphan_rows").alias("check_name"),
-                F.lit(",".join(fk.column for fk in fks)).alias("column_name"),
-                F.col("n").alias("violations"),
-            )
-        )
-    return _union(parts)
+        found.append(Check(fact.name, "orphan_rows", tuple(fk.column for fk in fks), fks[0]))
+    return found
+
+
+def validate(tables: dict[str, DataFrame], specs: list[TableSpec], orphan_rows: bool = False) -> DataFrame:
+    """All constraint checks as (table_name, check_name, column_name, violations), the fact read once."""
+    return checks.count_violations(tables, declared_checks(specs, orphan_rows))
 
 
 class ConstraintViolation(ValueError):
@@ -190,15 +190,46 @@ def assert_valid(tables: dict[str, DataFrame], specs: list[TableSpec]) -> None:
         raise ConstraintViolation(f"load refused, nothing written: {detail}")
 
 
-def write_table(df: DataFrame, spec: TableSpec, warehouse: str) -> str:
-    """Replace one table with ``df`` under its declared schema; returns its path."""
-    path = f"{warehouse.rstrip('/')}/{spec.name}"
-    spec.conform(df).write.mode("overwrite").parquet(path)
-    return path
+def new_version(warehouse: str) -> str:
+    """The folder of a new set of tables, which no reader sees before :func:`commit`."""
+    return f"{warehouse.rstrip('/')}/{VERSIONS}/{uuid.uuid4().hex}"
+
+
+def commit(spark: SparkSession, version: str) -> None:
+    """Make the tables in a version folder the current ones, all at once."""
+    warehouse, name = version.split(f"/{VERSIONS}/")
+    last = max((int(c.split("-")[0]) for c in folders.names(spark, f"{warehouse}/{COMMITS}")), default=0)
+    folders.create_marker(spark, f"{warehouse}/{COMMITS}/{last + 1:012d}-{name}")
+
+
+def current_version(spark: SparkSession, warehouse: str) -> str:
+    """The folder of the tables committed last; raises if there are none."""
+    commits = folders.names(spark, f"{warehouse.rstrip('/')}/{COMMITS}")
+    if not commits:
+        raise FileNotFoundError(f"no load into {warehouse} has been completed")
+    return f"{warehouse.rstrip('/')}/{VERSIONS}/{max(commits).split('-')[1]}"
+
+
+def write_table(df: DataFrame, spec: TableSpec, version: str) -> DataFrame:
+    """Write one table of a version under its declared schema, and return it as stored."""
+    spec.conform(df).write.parquet(f"{version}/{spec.name}")
+    return df.sparkSession.read.parquet(f"{version}/{spec.name}")
 
 
 def read_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{warehouse.rstrip('/')}/{name}")
+    """One current table. Read several with :func:`stored_tables`, so that all come from one load."""
+    return spark.read.parquet(f"{current_version(spark, warehouse)}/{name}")
+
+
+def stored_tables(spark: SparkSession, warehouse: str, specs: list[TableSpec]) -> dict[str, DataFrame]:
+    """The current tables, all of the same load."""
+    version = current_version(spark, warehouse)
+    return {s.name: spark.read.parquet(f"{version}/{s.name}") for s in specs}
+
+
+def write_in_order(tables: dict[str, DataFrame], version: str, specs: list[TableSpec]) -> dict[str, DataFrame]:
+    """Write all tables of a version, parents first, with timestamps as text; returns them as stored."""
+    return {s.name: write_table(timestamps_to_text(tables[s.name]), s, version) for s in specs}
 
 
 def load_in_order(
@@ -207,18 +238,13 @@ def load_in_order(
     """Write the tables one job at a time, parents first; (table_name, load_position, rows).
 
     Every timestamp column is stored as ``yyyy-MM-dd HH:mm:ss`` text, and the
-    row counts come from reading each table back after its write.
+    row counts come from reading each table back.
     """
-    counts = []
-    for position, spec in enumerate(specs, start=1):
-        write_table(timestamps_to_text(tables[spec.name]), spec, warehouse)
-        stored = read_table(spark, warehouse, spec.name)
-        counts.append(
-            stored.agg(F.count(F.lit(1)).cast("long").alias("rows")).select(
-                F.lit(spec.name).alias("table_name"), F.lit(position).cast("long").alias("load_position"), "rows"
-            )
-        )
-    return _union(counts)
+    version = new_version(warehouse)
+    stored = write_in_order(tables, version, specs)
+    commit(spark, version)
+    positions = F.create_map(*[F.lit(x) for i, s in enumerate(specs, start=1) for x in (s.name, i)])
+    return checks.row_counts(stored).select("table_name", positions[F.col("table_name")].cast("long").alias("load_position"), "rows")
 
 
 def full_refresh(
@@ -228,33 +254,35 @@ def full_refresh(
     return load_in_order(spark, tables, warehouse, specs).select("table_name", "rows")
 
 
-def stored_tables(spark: SparkSession, warehouse: str, specs: list[TableSpec]) -> dict[str, DataFrame]:
-    return {s.name: read_table(spark, warehouse, s.name) for s in specs}
-
-
 def load_star_schema(
-    spark: SparkSession, tables: dict[str, DataFrame], warehouse: str, specs: list[TableSpec] = STAR_SPECS
+    spark: SparkSession,
+    tables: dict[str, DataFrame],
+    warehouse: str,
+    specs: list[TableSpec] = STAR_SPECS,
+    reports: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
-    """Validate, replace parents first, read back: (table_name, rows) plus orphan_rows.
+    """Validate, write parents first, make current, read back: (table_name, rows) plus orphan_rows.
 
     Any violation raises before the first write, leaving earlier tables as they
-    were. The orphan count is taken on the stored tables. The tables are
-    persisted (memory, spilling to disk) while they are checked and written, so
-    the fact is computed once rather than once for the checks and again for the
+    were. ``reports`` are small tables, such as the cleaning audit, that are stored with the
+    load. The fact is persisted (memory, spilling to disk) while it is checked and
+    written, so it is computed once rather than once for the checks and again for the
     write; a partition lost with an executor is recomputed from its lineage.
     """
     built_specs = [s if s is not specs[-1] else _with_ts(s, "timestamp_ntz") for s in specs]
-    held = {name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in tables.items()}
+    fact = specs[-1].name
+    held = tables | {fact: tables[fact].persist(StorageLevel.MEMORY_AND_DISK)}
+    version = new_version(warehouse)
     try:
         assert_valid(held, built_specs)
-        loaded = full_refresh(spark, held, warehouse, specs)
-        loaded = spark.createDataFrame(loaded.collect(), loaded.schema)
+        stored = write_in_order(held, version, specs)
     finally:
-        for df in held.values():
-            df.unpersist()
-    stored = stored_tables(spark, warehouse, specs)
+        held[fact].unpersist()
+    for name, report in (reports or {}).items():
+        report.write.parquet(f"{version}/{name}")
+    commit(spark, version)
     orphans = count_orphan_rows(stored, specs).select(F.lit("orphan_rows").alias("table_name"), F.col("n").alias("rows"))
-    return loaded.unionByName(orphans)
+    return checks.row_counts(stored).unionByName(orphans)
 
 
 def _with_ts(spec: TableSpec, ts_type: str) -> TableSpec:

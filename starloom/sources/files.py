@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.parsing import null_token, number_value, timestamp_value, whole_value
+from starloom.sources import folders
 from starloom.sources.landing import NoCompleteSnapshotError
 from starloom.plans.trips import (
     DOUBLE_COLUMNS,
@@ -53,22 +54,6 @@ def snapshot_name(now: dt.datetime) -> str:
     return f"{SNAPSHOT_PREFIX}{now.strftime('%Y%m%dT%H%M%SZ')}.csv"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
-    return bool(fs.exists(jpath))
-
-
-def is_folder(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
-    return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isDirectory())
-
-
 FILE_ROWS = 1_000_000
 # Bits of a generated row order that hold the place in a file; the file's rank fills those above.
 PLACE_BITS = 33
@@ -83,7 +68,7 @@ def land_snapshot(df: DataFrame, root: str, now: dt.datetime | None = None) -> s
     """
     now = now or dt.datetime.now(dt.timezone.utc)
     path = f"{root.rstrip('/')}/{snapshot_name(now)}"
-    if exists(df.sparkSession, path):
+    if folders.exists(df.sparkSession, path):
         raise SnapshotExistsError(f"snapshot {path} already exists")
     # A file with line breaks in its text is read by one task, so files stay bounded.
     df.write.mode("errorifexists").options(**CSV_OPTIONS, maxRecordsPerFile=FILE_ROWS).csv(path)
@@ -92,7 +77,7 @@ def land_snapshot(df: DataFrame, root: str, now: dt.datetime | None = None) -> s
 
 def complete_snapshot_names(spark: SparkSession, root: str) -> list[str]:
     """Names of snapshot folders under ``root`` that hold a completion marker."""
-    fs, jpath = _fs(spark, root)
+    fs, jpath = folders.file_system(spark, root)
     if not fs.exists(jpath):
         return []
     names = []

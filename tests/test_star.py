@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from conftest import EDGE_ROWS, make_trips
 from starloom.operators.joins import DuplicateKeyError, lookup
-from starloom.operators.keys import dimension_keys, sequential_ids
+from starloom.operators.keys import bucket_counts, dimension_keys, sequential_ids
 from starloom.operators.modelling import dedupe_keep_first
 from starloom.plans import trips
 
@@ -103,17 +103,33 @@ def test_sequential_ids_match_brute_force_on_gappy_keys(spark):
     rnd = random.Random(5)
     keys = rnd.sample(range(-(10**12), 10**12), 3000) + [None]
     df = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "k long, v long").repartition(7)
-    got = {r["v"]: r["id"] for r in sequential_ids(df, "k", "id", rows_per_bucket=100).collect()}
+    got = {r["v"]: r["id"] for r in sequential_ids(df, "k", "id", width=100).collect()}
     order = sorted(range(len(keys)), key=lambda i: (keys[i] is None, keys[i] or 0))
     assert got == {v: i + 1 for i, v in enumerate(order)}
 
 
+def test_rows_of_two_large_files_stay_in_buckets_of_bounded_size(spark):
+    # A file's rank in the high bits leaves a wide gap between the keys of two files.
+    df = spark.range(0, 5000, numPartitions=5).select(F.shiftleft(F.col("id") % 2 + 1, 40).bitwiseOR(F.col("id") * 3).alias("k"))
+    counts = [r["rows"] for r in bucket_counts(df, "k", width=256).collect()]
+    assert sum(counts) == 5000 and max(counts) <= 256
+    got = sorted(tuple(r) for r in sequential_ids(df, "k", "id", width=256).select("k", "id").collect())
+    assert [i for _, i in got] == list(range(1, 5001))
+
+
+def test_a_build_reads_the_trips_twice_and_never_for_counting_alone(spark, edge_trips, scratch):
+    edge_trips.write.parquet(f"{scratch}/trips")
+    clean = trips.clean_trips(trips.read_trips(spark, f"{scratch}/trips")).rows
+    fact = trips.build_star_schema(clean).fact_trips  # the profile has been read by now
+    assert fact._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
+
+
 def test_dimension_keys_in_parallel_buckets_match_one_task(spark):
     rnd = random.Random(9)
     words = {"".join(rnd.choice("aZé中 ,\"") for _ in range(rnd.randint(0, 8))) for _ in range(2500)}
     values = sorted(words, key=lambda s: s.encode("utf-8"))
     df = spark.createDataFrame([(w,) for w in words] + [(None,)], "zone string").repartition(5)
-    got = {r["zone"]: r["zone_id"] for r in dimension_keys(df, "zone", "zone_id", single_task_rows=100).collect()}
+    got = {r["zone"]: r["zone_id"] for r in dimension_keys(df, "zone", "zone_id", local_rows=100).collect()}
     expected = {w: i + 1 for i, w in enumerate(values)}
     expected[None] = len(values) + 1
     assert got == expected
@@ -163,6 +179,6 @@ def test_dimensions_from_one_profile_equal_separate_builds(edge_trips):
 def test_fact_checks_count_null_payment_without_a_parent(spark, clean):
     dims = trips.build_dimensions(clean)
     no_unknown = dims.dim_payment.where("payment <> 'Unknown'")
-    n, key_range = trips.fact_checks(dims.profile, dims.dim_zone, no_unknown, dims.dim_taxi_type)
+    n, buckets = trips.fact_checks(dims.profile, dims.dim_zone, no_unknown, dims.dim_taxi_type)
     assert n == clean.where("payment = 'Unknown'").count()
-    assert (key_range.lo, key_range.hi, key_range.n) == (0, 11, 6)
+    assert buckets == 1
