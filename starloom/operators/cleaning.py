@@ -11,10 +11,10 @@ and stays exact when a rule has no hits (``count_if`` gives 0, never NULL).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 STEP_COLUMN = "_first_broken_rule"
@@ -103,12 +103,11 @@ AUDIT_IMPUTED = ("R1", "missing categoricals imputed")
 AUDIT_FINAL = ("final", "rows left")
 
 
-def audit_counters(labelled: DataFrame, rules: Sequence[Rule], imputed_columns: Sequence[str]) -> DataFrame:
-    """One row of counters over rows labelled by :func:`label_rows`.
+def audit_columns(rules: Sequence[Rule], imputed_columns: Sequence[str]) -> list[Column]:
+    """The aggregates behind an audit of rows labelled by :func:`label_rows`.
 
     ``_imputed`` counts NULL cells in ``imputed_columns``, ``_rule_<i>`` the rows
     whose first broken rule is rule ``i`` and ``_final`` the rows breaking none.
-    Being a plain global aggregate, it also runs as a streaming aggregation.
     """
     step = F.col(STEP_COLUMN)
     null_cells = F.lit(0).cast("long")
@@ -117,7 +116,12 @@ def audit_counters(labelled: DataFrame, rules: Sequence[Rule], imputed_columns:
     aggs = [null_cells.alias("_imputed")]
     aggs += [F.count_if(step == F.lit(r.step)).alias(f"_rule_{i}") for i, r in enumerate(rules)]
     aggs.append(F.count_if(step.isNull()).alias("_final"))
-    return labelled.agg(*aggs)
+    return aggs
+
+
+def audit_counters(labelled: DataFrame, rules: Sequence[Rule], imputed_columns: Sequence[str]) -> DataFrame:
+    """One row of :func:`audit_columns`. Being a plain global aggregate, it also runs as a streaming aggregation."""
+    return labelled.agg(*audit_columns(rules, imputed_columns))
 
 
 def counters_to_audit(counters: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -152,6 +156,24 @@ def audit_counts(labelled: DataFrame, rules: Sequence[Rule], imputed_columns: Se
     return counters_to_audit(audit_counters(labelled, rules, imputed_columns), rules)
 
 
+def counted(labelled: DataFrame, rules: Sequence[Rule], imputed_columns: Sequence[str]) -> tuple[DataFrame, Callable[[], DataFrame]]:
+    """``labelled``, counted while it is computed, and a function that gives the audit afterwards.
+
+    The audit costs no scan of its own. It counts the first action on the rows and waits for it. Rows that feed
+    a shuffle can be counted twice if a lost executor's work is repeated; those of a final stage cannot.
+    """
+    seen, columns = Observation(), audit_columns(rules, imputed_columns)
+    names = ["_imputed", *[f"_rule_{i}" for i in range(len(rules))], "_final"]
+
+    def audit() -> DataFrame:
+        found = seen.get
+        row = tuple(int(found.get(name) or 0) for name in names)  # a table without partitions counts nothing
+        counters = labelled.sparkSession.createDataFrame([row], ", ".join(f"{name} long" for name in names))
+        return counters_to_audit(counters, rules)
+
+    return labelled.observe(seen, *columns), audit
+
+
 def rejected_rows(labelled: DataFrame) -> DataFrame:
     """Rows some rule removes, with the step of the first rule broken as ``step``."""
     return labelled.filter(F.col(STEP_COLUMN).isNotNull()).withColumnRenamed(STEP_COLUMN, "step")

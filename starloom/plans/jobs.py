@@ -10,12 +10,13 @@ back. Tables used:
   and the text lines of its CSV files;
 - ``wh_zone``, ``wh_payment``, ``wh_taxi_type``, ``wh_trip``: a warehouse stored
   by an earlier load.
+
+What a job yields beside its result is kept for :func:`starloom.plans.side_outputs.side_outputs`.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import logging
 import tempfile
 import uuid
 from dataclasses import dataclass
@@ -29,13 +30,12 @@ from starloom.operators import checks, cleaning, modelling
 from starloom.operators.joins import maybe_broadcast
 from starloom.operators import keys
 from starloom.plans import trips, warehouse
+from starloom.plans.side_outputs import keep
 from starloom.plans.trips import IMPUTED_COLUMNS, StarSchema
 from starloom.plans.warehouse import STAR_SPECS, STORED_SPECS
 from starloom.sources import csv_lines, files, landing
 from starloom.streaming import audit as stream_audit
 
-log = logging.getLogger("starloom")
-
 STORED = ("wh_zone", "wh_payment", "wh_taxi_type", "wh_trip")
 # Snapshot whose lines the single-snapshot reports read unless told otherwise.
 DEFAULT_SCAN_SNAPSHOT = "trips_raw_20190319T061500Z.csv"
@@ -93,10 +93,10 @@ def cleaning_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_trips(spark: SparkSession, root: str) -> DataFrame:
-    """Clean trips with unrounded duration and speed; the audit goes to the log."""
-    cleaned = trips.clean_trips(raw_trips(spark, root))
-    log_audit("trip_records", cleaned.audit)
-    return cleaned.rows
+    """Clean trips with unrounded duration and speed. Side output: ``audit``, counted as the rows are computed."""
+    rows, audit = trips.clean_and_count(raw_trips(spark, root))
+    keep("clean_trips", audit=audit)
+    return rows
 
 
 def quarantine_rejected_trips(spark: SparkSession, root: str) -> DataFrame:
@@ -286,8 +286,9 @@ def star_of(clean: DataFrame) -> StarSchema:
 
 
 def build_star_schema(spark: SparkSession, root: str) -> DataFrame:
-    """Row and column counts of the four star tables built from one clean input."""
+    """Row and column counts of the four star tables built from one clean input. Side outputs: the four tables."""
     star = star_of(_clean(spark, root))
+    keep("build_star_schema", **star.tables())
     return _shapes(star.tables()).select("table_name", "rows", "n_columns")
 
 
@@ -313,9 +314,9 @@ def preview(clean: DataFrame, n: int = 3) -> tuple[DataFrame, DataFrame]:
 
 
 def preview_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Fact rows with trip ids 1 to 3; the zone rows 1 to 3 go to the log."""
+    """Fact rows with trip ids 1 to 3. Side output: ``dim_zone``, the zone rows 1 to 3."""
     fact, zones = preview(_clean(spark, root))
-    log_rows("dim_zone", zones)
+    keep("preview_rows", dim_zone=zones)
     return fact
 
 
@@ -444,48 +445,31 @@ class SnapshotClean:
     parsed: DataFrame
 
     def release(self) -> None:
-        """Drop the cached parsed lines, if :func:`clean_snapshot` cached them."""
+        """Drop the cached parsed lines."""
         self.parsed.unpersist()
 
 
-def clean_snapshot(lines: DataFrame, manifest: DataFrame, cache: bool = False) -> SnapshotClean:
+def clean_snapshot(lines: DataFrame, manifest: DataFrame) -> SnapshotClean:
     """Resolve the current snapshot once, read it strictly and clean it.
 
-    With ``cache``, the parsed lines are persisted (memory, spilling to disk)
+    The parsed lines are persisted (memory, spilling to disk)
     before the malformed-line check, so the check fills the cache and every
     later step reads parsed rows instead of parsing the CSV text again; call
     :meth:`SnapshotClean.release` when done.
     """
     snapshot = landing.current_snapshot(manifest)
-    parsed = landing.readable_rows(lines, manifest, snapshot)
-    if cache:
-        parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = landing.readable_rows(lines, manifest, snapshot).persist(StorageLevel.MEMORY_AND_DISK)
     csv_lines.assert_readable(parsed, snapshot)
     raw = parsed.drop("reason")
     cleaned = trips.clean_trips(raw)
     return SnapshotClean(snapshot, raw, cleaned.rows, cleaned.audit, parsed)
 
 
-def log_rows(name: str, rows: DataFrame) -> None:
-    """Write a report of a few rows to the ``starloom`` log; nothing is computed if its level is above INFO."""
-    if log.isEnabledFor(logging.INFO):
-        for r in rows.collect():
-            log.info("%s: %s", name, r.asDict())
-
-
-def log_audit(snapshot: str, audit: DataFrame) -> None:
-    """Write the cleaning audit (six rows) to the ``starloom`` log; nothing is computed if its level is above INFO."""
-    if not log.isEnabledFor(logging.INFO):
-        return
-    for r in audit.collect():
-        log.info("%s cleaning %s %s: %d %s", snapshot, r["step"], r["rule"], r["n"], r["unit"])
-
-
 def clean_latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """Clean trips of the newest complete snapshot; the audit goes to the log."""
-    snap = clean_snapshot(*_landing(spark, root))
-    log_audit(snap.snapshot, snap.audit)
-    return snap.rows
+    """Clean trips of the newest complete snapshot. Side output: ``audit``, counted as the rows are computed."""
+    rows, audit = trips.clean_and_count(landing.read_latest_snapshot(*_landing(spark, root)))
+    keep("clean_latest_snapshot", audit=audit)
+    return rows
 
 
 @dataclass
@@ -511,7 +495,7 @@ def transform(lines: DataFrame, manifest: DataFrame) -> TransformReport:
     computed before the cache is released.
     """
     spark = lines.sparkSession
-    snap = clean_snapshot(lines, manifest, cache=True)
+    snap = clean_snapshot(lines, manifest)
     try:
         raw = snap.raw.select(*trips.CSV_COLUMNS)
         star = star_of(snap.rows)
@@ -529,11 +513,14 @@ def transform(lines: DataFrame, manifest: DataFrame) -> TransformReport:
 
 
 def transform_preview(spark: SparkSession, root: str) -> DataFrame:
-    """Shapes of what a transform of the newest snapshot would store; audit and samples go to the log."""
+    """Shapes of what a transform of the newest snapshot would store.
+
+    Side outputs: ``snapshot``, the name of what was read, its ``audit``, and three rows each of ``fact_trips`` and ``dim_zone``.
+    """
     report = transform(*_landing(spark, root))
-    log_audit(report.snapshot, report.audit)
-    log_rows("fact_trips", report.fact_preview)
-    log_rows("dim_zone", report.zone_preview)
+    keep(
+        "transform_preview", snapshot=report.snapshot, audit=report.audit, fact_trips=report.fact_preview, dim_zone=report.zone_preview
+    )
     return report.shapes
 
 
@@ -572,13 +559,15 @@ def run_landing_to_warehouse_into(spark: SparkSession, lines: DataFrame, manifes
     """The pipeline into ``target``: newest complete snapshot to a validated warehouse.
 
     The snapshot is resolved once and parsed once (cached while the star is
-    built and loaded); the cleaning audit goes to the ``starloom`` log.
+    built and loaded). The cleaning audit is stored with the tables as ``cleaning_audit``, and is
+    a side output of ``run_landing_to_warehouse``, as is the name of the ``snapshot``.
     """
-    snap = clean_snapshot(lines, manifest, cache=True)
+    snap = clean_snapshot(lines, manifest)
     try:
-        log_audit(snap.snapshot, snap.audit)
+        audit = _held(spark, snap.audit)
+        keep("run_landing_to_warehouse", snapshot=snap.snapshot, audit=audit)
         star = star_of(snap.rows)
-        return _held(spark, warehouse.load_star_schema(spark, star.tables(), target))
+        return _held(spark, warehouse.load_star_schema(spark, star.tables(), target, reports={"cleaning_audit": audit}))
     finally:
         snap.release()
 

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from starloom.functions import timestamps_to_text
 from starloom.operators.joins import maybe_broadcast
 from starloom.operators.keys import dimension_keys
+from starloom.operators.local import settled
 from starloom.plans import jobs, trips, warehouse
+from starloom.plans.side_outputs import keep
 from starloom.sources import csv_lines, files, landing
 
 AMOUNTS = ("fare", "tip", "tolls", "total")
@@ -176,25 +178,22 @@ def extended_dimension(stored: DataFrame, built: DataFrame, key: str, id_name: s
 
 
 def refresh_with_kept_keys(spark: SparkSession, clean: DataFrame, stored: dict[str, DataFrame], target: str) -> DataFrame:
-    """Store ``clean`` as a star in ``target`` where every value of the ``stored`` dimensions keeps its id.
+    """Store ``clean`` as a star in the warehouse ``target`` where every value of the ``stored`` dimensions keeps its id.
 
-    Dimensions are written first and read back, so the fact is keyed by just what was stored.
-    ``target`` must not be the folder that ``stored`` is read from. Returns the stored fact.
+    Dimensions are written first and read back, so the fact is keyed by just what was stored. The
+    four tables become current together; ``stored`` may be those of ``target`` itself. Returns the stored fact.
     """
     built = trips.build_dimensions(clean)
     *dimension_specs, fact_spec = warehouse.STAR_SPECS
-    sides = []
-    try:
-        for spec in dimension_specs:
-            key = spec.unique[0]
-            dim = extended_dimension(stored[spec.name], getattr(built, spec.name), key, spec.primary_key)
-            warehouse.write_table(dim, spec, target)
-            sides.append(_first_ids(warehouse.read_table(spark, target, spec.name), key, spec.primary_key))
-    finally:
-        built.profile.unpersist()
-    fact = trips.assemble_fact(clean, *sides)
-    warehouse.write_table(timestamps_to_text(fact), fact_spec, target)
-    return warehouse.read_table(spark, target, fact_spec.name)
+    sides, version = [], warehouse.new_version(target)
+    for spec in dimension_specs:
+        key = spec.unique[0]
+        dim = extended_dimension(stored[spec.name], getattr(built, spec.name), key, spec.primary_key)
+        sides.append(_first_ids(warehouse.write_table(dim, spec, version), key, spec.primary_key))
+    fact = trips.assemble_fact(clean, *sides, profile=built.profile)
+    kept = warehouse.write_table(timestamps_to_text(fact), fact_spec, version)
+    warehouse.commit(spark, version)
+    return kept
 
 
 def refresh_keeping_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -207,17 +206,17 @@ def refresh_keeping_keys(spark: SparkSession, root: str) -> DataFrame:
 def load_newest_snapshot(spark: SparkSession, landing_root: str, target: str) -> DataFrame:
     """Load the newest complete snapshot of a landing folder into the warehouse ``target``.
 
-    The audit and the loaded row counts go to the ``starloom`` log. A rejected load leaves
-    earlier tables as they were. Returns the stored fact.
+    The cleaning audit is stored with the tables and is a side output of ``extract_to_warehouse``, as are
+    the ``snapshot`` and the ``loaded`` row counts. A rejected load leaves earlier tables as they were. Returns the stored fact.
     """
     path = files.latest_snapshot_path(spark, landing_root)
     raw = files.read_csv_snapshot(spark, path).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         cleaned = trips.clean_trips(raw)
-        jobs.log_audit(path, cleaned.audit)
+        audit = settled(cleaned.audit)
         star = trips.build_star_schema(cleaned.rows)
-        for row in warehouse.load_star_schema(spark, star.tables(), target).collect():
-            jobs.log.info("%s loaded %s: %d", path, row["table_name"], row["rows"])
+        loaded = warehouse.load_star_schema(spark, star.tables(), target, reports={"cleaning_audit": audit})
+        keep("extract_to_warehouse", snapshot=path.rsplit("/", 1)[-1], audit=audit, loaded=settled(loaded))
     finally:
         raw.unpersist()
     return warehouse.read_table(spark, target, "fact_trips")

@@ -15,6 +15,7 @@ lazy plans over one clean input:
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -160,6 +161,18 @@ def clean_trips(df: DataFrame, speed_limit: float = SPEED_LIMIT_MPH) -> Cleaned:
     return Cleaned(rows=rows, audit=cleaning_audit(df, speed_limit))
 
 
+def clean_and_count(df: DataFrame, speed_limit: float = SPEED_LIMIT_MPH) -> tuple[DataFrame, Callable[[], DataFrame]]:
+    """The rows of :func:`clean_trips`, and a function that gives their audit once they were computed.
+
+    Both come from one scan. It reads every row, as the audit counts them all, so no rule becomes a filter
+    of the scan; use :func:`clean_trips` where only the rows are needed.
+    """
+    rules = removal_rules(speed_limit)
+    labelled, audit = cleaning.counted(cleaning.label_rows(with_measures(df), rules), rules, IMPUTED_COLUMNS)
+    kept = labelled.where(F.col(cleaning.STEP_COLUMN).isNull()).select(*df.columns, *MEASURES)
+    return impute_categoricals(kept), audit
+
+
 def rejected_trips(df: DataFrame, speed_limit: float = SPEED_LIMIT_MPH) -> DataFrame:
     """Every removed raw trip with the first rule it broke and its unrounded measures."""
     rules = removal_rules(speed_limit)

@@ -59,8 +59,10 @@ def test_every_malformed_line_gets_a_reason(spark):
 
 def test_strict_read_fails_on_a_malformed_line(spark):
     lines = _lines(spark, {"raw/s.csv/part-00000.csv": GOOD + BAD[2:3]})
+    with pytest.raises(Exception, match=r"s.csv: malformed line, \w+, at raw/s.csv/part-00000.csv line \d+"):
+        csv_lines.typed_trips(lines, what="s.csv").count()
     with pytest.raises(csv_lines.MalformedLinesError, match="1 malformed line"):
-        csv_lines.typed_trips(lines, what="s.csv")
+        csv_lines.assert_readable(csv_lines.parse_lines(lines), "s.csv")
 
 
 def test_row_order_follows_path_then_line(spark):

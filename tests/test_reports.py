@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from conftest import EDGE_ROWS, make_trips
 from starloom.functions import timestamps_to_text
 from starloom.plans import jobs, reports, trips, warehouse
+from starloom.plans.side_outputs import side_outputs
 from starloom.sources import files
 from test_landing import BAD, GOOD, _lines, _manifest
 
@@ -94,12 +94,33 @@ def test_landed_files_load_as_the_table_does(spark, clean, scratch, with_order):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
-def test_jobs_log_their_audit_and_samples(spark, data_dir, caplog):
-    root = f"{data_dir}/sf0.001"
-    caplog.set_level(logging.INFO, "starloom")
-    for job, audits, samples in ((jobs.clean_trips, 6, 0), (jobs.clean_latest_snapshot, 6, 0), (jobs.preview_rows, 0, 3), (jobs.transform_preview, 6, 6)):
-        caplog.clear()
-        job(spark, root)
-        logged = [r.getMessage() for r in caplog.records if r.name == "starloom"]
-        assert sum(" cleaning " in m for m in logged) == audits
-        assert sum(m.startswith(("dim_zone: ", "fact_trips: ")) for m in logged) == samples
+def test_jobs_yield_their_audit_and_samples(spark, data_dir):
+    root = f"{data_dir}/odd"
+    raw, clean = jobs.raw_trips(spark, root).count(), jobs.clean_trips(spark, root)
+    rows = clean.count()
+    audit = {r["step"]: r["n"] for r in side_outputs("clean_trips")["audit"].collect()}
+    assert audit == {r["step"]: r["n"] for r in jobs.cleaning_audit(spark, root).collect()}
+    assert audit["final"] == rows and sum(audit.values()) - audit["R1"] == raw
+
+    newest = jobs.clean_latest_snapshot(spark, root).select("snapshot").collect()
+    audit = sorted(map(tuple, side_outputs("clean_latest_snapshot")["audit"].collect()))
+    assert ("final", "rows left", "rows", len(newest)) in audit
+
+    shapes = {r["table_name"]: r["rows"] for r in jobs.transform_preview(spark, root).collect()}
+    found = side_outputs("transform_preview")
+    assert found["snapshot"] == newest[0]["snapshot"] and sorted(map(tuple, found["audit"].collect())) == audit
+    assert [found[t].count() for t in ("fact_trips", "dim_zone")] == [3, 3] and shapes["fact_trips"] == len(newest)
+
+    jobs.preview_rows(spark, root)
+    assert sorted(r["zone_id"] for r in side_outputs("preview_rows")["dim_zone"].collect()) == [1, 2, 3]
+
+    shapes = {r["table_name"]: r["rows"] for r in jobs.build_star_schema(spark, root).collect()}
+    assert shapes == {name: table.count() for name, table in side_outputs("build_star_schema").items()}
+
+
+def test_landing_load_stores_its_audit(spark, data_dir, scratch):
+    lines, manifest = (jobs.table(spark, f"{data_dir}/sf0.001", name) for name in ("landing_lines", "landing_manifest"))
+    loaded = {r["table_name"]: r["rows"] for r in jobs.run_landing_to_warehouse_into(spark, lines, manifest, scratch).collect()}
+    stored = {r["step"]: r["n"] for r in warehouse.read_table(spark, scratch, "cleaning_audit").collect()}
+    assert stored == {r["step"]: r["n"] for r in side_outputs("run_landing_to_warehouse")["audit"].collect()}
+    assert stored["final"] == loaded["fact_trips"] == warehouse.read_table(spark, scratch, "fact_trips").count()
