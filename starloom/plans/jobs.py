@@ -33,7 +33,7 @@ from starloom.plans import trips, warehouse
 from starloom.plans.side_outputs import keep
 from starloom.plans.trips import IMPUTED_COLUMNS, StarSchema
 from starloom.plans.warehouse import STAR_SPECS, STORED_SPECS
-from starloom.sources import csv_lines, files, landing
+from starloom.sources import csv_lines, files, folders, landing
 from starloom.streaming import audit as stream_audit
 
 STORED = ("wh_zone", "wh_payment", "wh_taxi_type", "wh_trip")
@@ -639,7 +639,7 @@ def stream_cleaning_audit(spark: SparkSession, root: str) -> DataFrame:
     """
     work = shared_folder(spark, "stream-audit")
     path = f"{root.rstrip('/')}/trip_records.parquet"
-    source, glob = (path, None) if files.is_folder(spark, path) else (root, "trip_records.parquet")
+    source, glob = (path, None) if folders.is_folder(spark, path) else (root, "trip_records.parquet")
     return stream_audit.run_stream_audit(
         spark, source, f"{work}/audit", f"{work}/checkpoint", file_glob=glob
     )

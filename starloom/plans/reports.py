@@ -10,7 +10,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.functions import timestamps_to_text
+from starloom.functions import duration_minutes, timestamps_to_text
+from starloom.operators import cleaning
 from starloom.operators.joins import maybe_broadcast
 from starloom.operators.keys import dimension_keys
 from starloom.operators.local import settled
@@ -93,6 +94,64 @@ def zone_pair_travel_times(spark: SparkSession, root: str) -> DataFrame:
     return travel_times(_clean(spark, root))
 
 
+def busiest_moments(clean: DataFrame) -> DataFrame:
+    """(pickup_zone, day, peak, peak_from, trip_minutes): how many trips of a zone are under way at once, each day.
+
+    Trips are cut at midnight. Every piece adds one at its start and takes one away at its end; changes at the
+    same moment are summed up before the running count, so a zone and day costs at most as many rows as it
+    has different moments, however many trips it holds. Trips without both times are left out.
+    """
+    last = F.expr("dropoff - INTERVAL '0.000001' SECOND")
+    pieces = clean.where("pickup < dropoff").select("pickup_zone", "pickup", "dropoff", F.explode(F.sequence(F.to_date("pickup"), F.to_date(last))).alias("day"))
+    midnight, next_midnight = F.col("day").cast("timestamp_ntz"), F.date_add("day", 1).cast("timestamp_ntz")
+    pieces = pieces.select("pickup_zone", "day", F.greatest("pickup", midnight).alias("start"), F.least("dropoff", next_midnight).alias("end"))
+    changes = F.array(
+        F.struct(F.col("start").alias("moment"), F.lit(1).alias("change"), duration_minutes("start", "end").alias("minutes")),
+        F.struct(F.col("end").alias("moment"), F.lit(-1).alias("change"), F.lit(0.0).alias("minutes")),
+    )
+    own = ["pickup_zone", "day"]
+    moments = pieces.select(*own, F.inline(changes)).groupBy(*own, "moment").agg(F.sum("change").alias("change"), F.sum("minutes").alias("minutes"))
+    running = moments.withColumn("n", F.sum("change").over(Window.partitionBy(*own).orderBy("moment")))
+    return running.groupBy(*own).agg(
+        F.max("n").alias("peak"), F.min_by("moment", F.struct(-F.col("n"), "moment")).alias("peak_from"), F.sum("minutes").alias("trip_minutes")
+    )
+
+
+def trips_under_way(spark: SparkSession, root: str) -> DataFrame:
+    """How many taxis the demand of each zone ties up at once, day by day."""
+    return busiest_moments(_clean(spark, root))
+
+
+def compare_rules(raw: DataFrame, old: tuple[set[str], float], new: tuple[set[str], float]) -> DataFrame:
+    """Daily fact rows and income by borough under two choices of removal rules, each with a speed limit.
+
+    (pickup_date, borough, trips_old, total_old, trips_new, total_new). A zone's borough is the one that the
+    dimension built from the same clean trips gives it. Missing and NaN totals add nothing.
+    """
+    sides = []
+    for (steps, limit), here, other in ((old, "old", "new"), (new, "new", "old")):
+        rules = [r for r in trips.removal_rules(limit) if r.step in steps]
+        clean = cleaning.keep_clean(trips.prepared(raw), rules)
+        per_zone = clean.groupBy(F.to_date("pickup").alias("pickup_date"), "pickup_zone").agg(
+            F.count("*").alias(f"trips_{here}"), F.sum(F.when(~F.isnan("total"), F.col("total"))).alias(f"total_{here}")
+        )
+        boroughs = per_zone.join(trips.zone_first_borough(clean), F.col("pickup_zone") == F.col("zone"))
+        sides.append(boroughs.withColumns({f"trips_{other}": F.lit(0).cast("long"), f"total_{other}": F.lit(0.0)}))
+    return sides[0].unionByName(sides[1]).groupBy("pickup_date", "borough").agg(
+        *[c for side in ("old", "new") for c in (
+            F.sum(f"trips_{side}").alias(f"trips_{side}"), F.round(F.coalesce(F.sum(f"total_{side}"), F.lit(0.0)), 2).alias(f"total_{side}")
+        )]
+    )
+
+
+def rule_change_impact(
+    spark: SparkSession, root: str, old: tuple[str, ...] = ("R2", "R3", "R4", "R5"), new: tuple[str, ...] = ("R2", "R3"),
+    speed_limits: tuple[float, float] = (trips.SPEED_LIMIT_MPH, trips.SPEED_LIMIT_MPH),
+) -> DataFrame:
+    """What dropping cleaning rules R4 and R5 (or another choice) does to daily trips and income."""
+    return compare_rules(jobs.raw_trips(spark, root), (set(old), speed_limits[0]), (set(new), speed_limits[1]))
+
+
 def compare_snapshots(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     """Trips of which a complete snapshot and the next one hold different numbers of copies.
 
