@@ -1,7 +1,7 @@
 """Homomorphic document fingerprints: sums of wide vectors hashed from paragraphs.
 
 A paragraph is a line with at least one word. It hashes to a vector of four 64-bit lanes,
-from its exact bytes, and 128 lanes of 16 bits, which count its three-word shingles with
+the parts of a BLAKE2b digest of its exact bytes, and 128 lanes of 16 bits, which count its three-word shingles with
 random signs. A document's fingerprint is the sum of its paragraphs' vectors, lane by lane,
 modulo 2**64 and 2**16. So paragraph order does not matter, a paragraph can be added or
 taken away without reading the rest, and the small lanes estimate how much two texts share.
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.frames import text_key, utf8
-from starloom.llm.textops import BASE, CHUNK_BYTES, TextBlock, chunks, mix, prefix_hashes, span_hashes
+from starloom.llm.textops import BASE, CHUNK_BYTES, TextBlock, chunks, mix
 
 WIDE, SMALL, SHINGLE = 4, 128, 3
 
@@ -31,17 +31,15 @@ def text_vectors(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         block = TextBlock(texts[low:high])
         if not len(block.word_start):
             continue
-        prefix = prefix_hashes(block.data)
-        words = span_hashes(prefix, block.word_start, block.word_end)
-        docs = block.word_docs()
+        words, docs = block.word_hashes(), block.word_docs()
         # Texts are joined by line feeds, so every paragraph lies between two of them.
         breaks = np.concatenate([[-1], np.flatnonzero(block.data == 10)])
         lines = np.searchsorted(breaks, block.word_start)
         first = np.flatnonzero(np.diff(lines, prepend=-1))
         line = lines[first]
-        own = span_hashes(prefix, breaks[line - 1] + 1, breaks[line])
-        for lane in range(WIDE):
-            np.add.at(wide[low:high, lane], docs[first], mix(own + np.uint64(BASE * (lane + 1) % 2**64)))
+        data = memoryview(block.data)
+        digests = (hashlib.blake2b(data[a:b], digest_size=8 * WIDE).digest() for a, b in zip((breaks[line - 1] + 1).tolist(), breaks[line].tolist()))
+        np.add.at(wide[low:high], docs[first], np.frombuffer(b"".join(digests), "<u8").reshape(-1, WIDE))
         # A shingle stops at the end of its paragraph; short paragraphs have shorter ones.
         shingle = words.copy()
         for i in range(1, SHINGLE):

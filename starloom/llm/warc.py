@@ -3,8 +3,9 @@
 Archives hold one gzip member per record. Equal payloads are stored once, as a response;
 the other captures are revisit records that refer to it. The capture index has two levels:
 lines sorted by reversed-host URL key, packed into compressed blocks, and a sparse
-directory of each block's first key. A lookup searches the directory, then one block, and
-reads only the bytes of the captures it found.
+directory of each block's first and last key. A lookup searches the directory, then the blocks that
+can hold its URLs, and reads only the bytes of the captures it found. The captures of one URL are
+sorted by page, so that a URL with very many of them spans several parts of the index.
 """
 
 from __future__ import annotations
@@ -149,7 +150,7 @@ def write_index(captures: DataFrame, folder: str) -> DataFrame:
         if lines:
             yield block(lines)
 
-    ordered = captures.select(*CAPTURE_NAMES).repartitionByRange("key", "row").sortWithinPartitions("key", "row")
+    ordered = captures.select(*CAPTURE_NAMES).repartitionByRange("key", "page_id", "row").sortWithinPartitions("key", "page_id", "row")
     ordered.mapInArrow(pack, "part long, block long, first_key string, last_key string, data binary").write.parquet(f"{folder.rstrip('/')}/index")
     return captures.sparkSession.read.parquet(f"{folder.rstrip('/')}/index")
 
@@ -182,6 +183,15 @@ def read_record(capture: list, member: bytes, with_payload: bool) -> tuple:
     return capture[1], len(payload), digest, "response", None, payload if with_payload else None
 
 
+def possible_blocks(index: DataFrame, routed: DataFrame) -> DataFrame:
+    """The index blocks between the least and the greatest key that is looked up in their part.
+
+    ``routed`` (part, first_key) names the keys of each part. There is one pair of bounds for each part.
+    """
+    bounds = routed.groupBy("part").agg(F.min("first_key").alias("low"), F.max("first_key").alias("high"))
+    return index.join(F.broadcast(bounds), "part").where("last_key >= low AND first_key <= high").drop("low", "high")
+
+
 def look_up(index: DataFrame, urls: DataFrame, url_col: str = "url", with_payload: bool = True) -> DataFrame:
     """Every capture of the given URLs, once, read back from the archives.
 
@@ -222,12 +232,12 @@ def look_up(index: DataFrame, urls: DataFrame, url_col: str = "url", with_payloa
                         keys = [x[0] for x in lines]
                     found += lines[bisect_left(keys, first_key) : bisect_right(keys, first_key)]
                     at += 1
-                if len(found) >= 5000:
-                    yield from records()
+                    if len(found) >= 5000:
+                        yield from records()
         yield from records()
 
     keys = urls.select(url_key(F.col(url_col)).alias("key")).distinct().mapInArrow(route, "part long, first_key string")
-    both = index.select("part", "first_key", "data", "block").unionByName(keys.withColumns({"data": F.lit(None).cast("binary"), "block": F.lit(2**62)}))
+    both = possible_blocks(index, keys).select("part", "first_key", "data", "block").unionByName(keys.withColumns({"data": F.lit(None).cast("binary"), "block": F.lit(2**62)}))
     dealt = both.repartition("part").sortWithinPartitions("part", F.col("data").isNull(), "block", "first_key").select("part", "first_key", "data")
     return dealt.mapInArrow(read, RECORD)
 
