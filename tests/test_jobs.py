@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 import pytest
@@ -9,10 +10,13 @@ from pyspark.sql import functions as F
 
 from conftest import EDGE_ROWS, make_trips, ts
 from starloom.plans import jobs, trips, warehouse
+from test_landing import BAD, GOOD, _lines, _manifest
 
 CLEAN = (0, 1, 5, 9, 10, 11)
 """The trips of ``EDGE_ROWS`` that no rule removes."""
 
+SNAPSHOTS = [f"trips_raw_2019030{day}T061500Z.csv" for day in (5, 6, 7, 8)]
+
 
 @pytest.fixture(scope="module")
 def root(spark):
@@ -32,6 +36,12 @@ def root(spark):
     for spec in warehouse.STORED_SPECS:
         schema = ", ".join(f"{c} {t}" for c, t in spec.columns)
         spark.createDataFrame(stored[spec.name], schema).write.parquet(f"{folder}/{spec.name}.parquet")
+    # Made-up snapshots: one with broken lines, one whose only trip went nowhere, an empty one and an unfinished one.
+    idle = GOOD[0].replace(",1,2.0,", ",1,0.0,")
+    landed = {f"raw/{name}/part-00000.csv": lines for name, lines in zip(SNAPSHOTS, (GOOD + BAD, [idle], [], GOOD))}
+    _lines(spark, landed).write.parquet(f"{folder}/landing_lines.parquet")
+    markers = [(f"raw/{name}/_SUCCESS", "marker", 1) for name in SNAPSHOTS[:3]]
+    _manifest(spark, [(path, "data", 0) for path in landed] + markers).write.parquet(f"{folder}/landing_manifest.parquet")
     return folder
 
 
@@ -88,3 +98,24 @@ def test_changed_keys_are_shown_with_both_values(spark, root):
         ("taxi_type", "green", 2, 1), ("taxi_type", "yellow", 1, 2),
         ("zone", "Harlem", 9, None), ("zone", "Midtown", 5, 2), ("zone", "UN Plaza", None, 3), ("zone", "Unknown", None, 4),
     ]
+
+
+def test_every_complete_snapshot_has_an_audit(spark, root):
+    found = {(r["snapshot"], r["step"]): r["n"] for r in jobs.audit_by_snapshot(spark, root).collect()}
+    steps = ("malformed", "R1", "R2", "R3", "R4", "R5", "final")
+    expected = [(4, 5, 0, 0, 0, 0, 3), (0, 0, 0, 0, 1, 0, 0), (0,) * 7]
+    assert found == {(name, step): n for name, counts in zip(SNAPSHOTS, expected) for step, n in zip(steps, counts)}
+
+
+def test_a_snapshot_is_validated_before_it_is_loaded(spark, root):
+    found = jobs.validate_star_schema(spark, root, SNAPSHOTS[0]).where("violations > 0")
+    assert rows(found.select("table_name", "check_name", "column_name", "violations")) == [
+        ("fact_trips", "not_null", column, 1) for column in ("distance", "passengers", "speed_mph")
+    ]
+
+
+def test_landing_reports_what_it_wrote_and_never_overwrites(spark, root, scratch):
+    raw, now = jobs.extract_raw(spark, root), dt.datetime(2019, 4, 1, 6, 15)
+    assert rows(jobs.extract_and_land_into(spark, raw, scratch, now)) == [("trips_raw_20190401T061500Z.csv", 12, list(trips.TRIP_COLUMNS))]
+    with pytest.raises(FileExistsError):
+        jobs.extract_and_land_into(spark, raw, scratch, now)
