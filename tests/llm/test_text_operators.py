@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 from collections import Counter
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -145,6 +146,23 @@ def test_enough_functions_tie_short_near_copies():
         assert len(set(minimum[text == 0]) & set(minimum[text == 1])) >= passages.AGREEING
 
 
+@pytest.mark.parametrize("texts", [2, 30])
+def test_shared_minima_do_not_multiply_with_buckets(texts):
+    # Made-up minima: all texts share 40 of them, and each has 10 of its own.
+    keys, text = np.arange(texts) + 100, np.repeat(np.arange(texts), 50)
+    minimum = np.concatenate([np.append(np.arange(40), 1000 * (i + 1) + np.arange(10)) for i in range(texts)]).astype(np.uint64)
+    for buckets in (1, 4, 64):
+        name = passages.brief(minimum, buckets)
+        packed = sorted(passages.pack_minima(keys, text, name, buckets).to_pylist(), key=lambda r: r["bucket"])
+        rows = []
+        for bucket, own in groupby(packed, key=lambda r: r["bucket"]):
+            rows += passages.shared_minima(bucket, [tuple(r.values())[1:] for r in own], buckets).to_pylist()
+        found = sorted((r["key"], r["minimum"] if r["minimum"] >= 0 else ~r["minimum"]) for r in rows)
+        shared = minimum < 40
+        assert found == sorted(zip(keys[text[shared]].tolist(), name[shared].astype(np.int64).tolist()))
+        assert {r["minimum"] < 0 for r in rows} == {texts > passages.CROWD}
+
+
 def test_every_row_has_a_passage_class(docs, empty):
     rows = passages.passage_classes(docs).collect()
     assert len(rows) == docs.count()
