@@ -124,6 +124,11 @@ def test_shared_passages_are_found_and_kept_once(docs, texts, empty):
     assert passages.repeated_passages(empty).count() == 0
 
 
+def test_texts_are_cut_in_one_python_worker(docs):
+    plan = passages.without_repeats(docs)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 @pytest.mark.parametrize("words", range(50, 91, 10))
 def test_passages_with_one_changed_word_are_similar(words):
     rng = np.random.default_rng(words)
