@@ -190,6 +190,16 @@ def test_passages_around_a_common_sentence_are_linked(spark):
     assert {r["doc_id"]: r["class_id"] for r in found} == {i: i if i < 200 else i - i % 2 for i in range(280)}
 
 
+@pytest.mark.parametrize("meeting", [1000, 30])
+def test_no_member_of_a_crowd_loses_its_link(spark, monkeypatch, meeting):
+    """Made-up pairs share 50 words, of which 44 stand in all other texts too, so most of their minima are everybody's."""
+    monkeypatch.setattr(passages, "MEETING", meeting)
+    common = invented(7, 44)
+    rows = [(i, f"{invented(7000 + i, 40)} own{i} {invented(8000 + i // 2, 5)} pair{i // 2} {common} end{i} {invented(9000 + i, 40)}") for i in range(160)]
+    found = passages.passage_classes(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert {r["doc_id"]: (r["class_id"], r["links"]) for r in found} == {i: (i - i % 2, 1) for i in range(160)}
+
+
 def test_compact_windows_match_the_definition():
     hashes = np.random.default_rng(4).integers(0, 50, 60).astype(np.uint64) << np.uint64(30)
     place, left, right = passages.compact_windows(hashes, np.array([0, 35]), np.array([35, 25]), 6)
