@@ -101,6 +101,18 @@ def test_near_duplicates_match_all_pairs(docs, empty):
     assert simhash.keep_one_per_group(empty).count() == 0
 
 
+def test_rows_are_shuffled_once_to_keep_one_per_group(spark, docs):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, -1)
+    try:
+        plan = simhash.keep_one_per_group(docs)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(name, before)
+    after_join, found, _ = plan.partition("SortMergeJoin")
+    assert found and "Exchange" not in after_join
+
+
 @pytest.mark.parametrize("max_bits", [2, 4])
 def test_linked_fingerprints_meet_at_an_anchor(max_bits):
     rng = random.Random(max_bits)
