@@ -102,9 +102,12 @@ def latest_snapshot_path(spark: SparkSession, root: str) -> str:
 
 
 def _strict(text, value, name: str, kind: str):
-    """``value``, or an error when there is text that gave none."""
+    """``value``, or an error when there is text that gave none.
+
+    The text is parsed once; it is looked at again only where no value came out.
+    """
     message = F.concat(F.lit(f"{name} is not a {kind}: "), text)
-    return F.when(text.isNotNull() & value.isNull(), F.raise_error(message).cast("string")).otherwise(value.cast("string"))
+    return F.coalesce(value, F.when(text.isNotNull(), F.raise_error(message)))
 
 
 def read_csv_snapshot(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -112,3 +113,20 @@ def test_land_and_read_back_round_trip(spark, scratch):
     assert sorted(back.collect()) == sorted(trips.collect())
     with pytest.raises(files.SnapshotExistsError):
         files.land_snapshot(trips, scratch, dt.datetime(2019, 3, 20, 6, 15, 0))
+
+
+def test_landed_fields_are_parsed_once_and_strictly(spark, scratch):
+    # Made-up fields: missing-value tokens, and texts that are no time or number.
+    def read(**fields):
+        path = files.land_snapshot(make_trips(spark).limit(1).select(*[F.lit(fields[c]).alias(c) if c in fields else F.col(c) for c in HEADER.split(",")]), tempfile.mkdtemp(dir=scratch))
+        return files.read_csv_snapshot(spark, path)
+
+    good = read(pickup="NA", passengers="2.0", distance="nan", fare="-0.0", tip="1e2")
+    assert dict(good.dtypes)["passengers"] == "bigint" and dict(good.dtypes)["pickup"] == "timestamp_ntz"
+    row = good.first()
+    assert (row["pickup"], row["passengers"], row["distance"], str(row["fare"]), row["tip"]) == (None, 2, None, "-0.0", 100.0)
+    for column, text, kind in (("dropoff", "2019-13-01 10:00:00", "timestamp"), ("passengers", "1.5", "whole number"), ("total", "2.5d", "number")):
+        with pytest.raises(Exception, match=f"{column} is not a {kind}: {text}"):
+            read(**{column: text}).collect()
+    # A value that was parsed is not written as text and parsed again.
+    assert "as string)" not in good._jdf.queryExecution().optimizedPlan().toString()
