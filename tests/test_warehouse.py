@@ -88,6 +88,20 @@ def test_load_is_a_repeatable_full_refresh(spark, scratch):
     assert stored.where("trip_id = 4").first()["pickup_ts"] == "2019-03-01 19:00:00"
 
 
+def test_load_reads_the_stored_fact_back_once(spark, scratch):
+    counts = warehouse.load_star_schema(spark, _star(spark), os.path.join(scratch, "warehouse"))
+    assert [r["table_name"] for r in counts.collect()] == ["dim_zone", "dim_payment", "dim_taxi_type", "fact_trips", "orphan_rows"]
+    scans = [line for line in counts._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Relation [" in line]
+    assert sum("pickup_zone_id" in line for line in scans) == 1
+
+
+def test_rows_and_orphans_of_a_broken_or_empty_fact(spark):
+    tables = _dirty_warehouse(spark)
+    assert tuple(warehouse.count_orphan_rows(tables, SPECS, total="rows").first()) == (1, 4)
+    assert tuple(warehouse.count_orphan_rows(tables | {"fact_trips": tables["fact_trips"].limit(0)}, SPECS, total="rows").first()) == (0, 0)
+    assert warehouse.count_orphan_rows(tables, SPECS).columns == ["n"]
+
+
 def test_rejected_load_keeps_the_stored_tables(spark, scratch):
     target = os.path.join(scratch, "warehouse")
     tables = _star(spark)
