Compare blocks of queries and vectors in one product

Symptom: op5_nearest_vectors spent most of its CPU time in Python.
Evidence: for every query, the rows left were copied at each of three resolutions and then multiplied as 64-bit integers, which no fast matrix routine handles. On 51,282 vectors and 513 queries, 98% of the pairs passed the bounds, so nearly all took this path.
Fix: bounds and exact scores are worked out for 32 queries and 2,048 vectors at a time. Whole numbers are multiplied as doubles where every sum stays exact, and as integers otherwise.
Effect: at 0.6 GB of input CPU 188 -> 132 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 2819 -> 519 s, shuffle 0.48 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 227 -> 34 s, peak JVM execution memory of a task 193 -> 193 MB; with hot keys, at 0.6 GB of input CPU 168 -> 147 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -3,8 +3,8 @@
 A vector is summarised at several resolutions: cut into 1, 4 and 16 segments, each with
 its mean and its deviation around it. For a query q and a vector x, a segment of length n
 adds at most n * (mean_q * mean_x + dev_q * dev_x) to their product, which bounds their
-distance from below. Candidates are tested coarse to fine against the query's best scores
-so far, and only survivors are compared exactly, in integers.
+distance from below. Candidates are tested coarse to fine against the queries' best scores
+so far, a block of queries at a time, and only survivors are compared exactly, in whole numbers.
 
 Rows and queries are dealt to a grid of bounded cells, so neither side has to fit in one
 task, and only each cell's k best per query are shuffled on.
@@ -23,6 +23,10 @@ CELL_VECTORS = 8192
 CELL_QUERIES = 4096
 SCALE = 1024
 RESOLUTIONS = (1, 4, 16)
+# Queries and vectors whose bounds and scores are worked out by one matrix product.
+BLOCK_QUERIES, BLOCK_VECTORS = 32, 2048
+# Doubles add up whole numbers exactly while no sum goes beyond this.
+EXACT_SUM = 2.0**52
 
 
 def summaries(x: np.ndarray, segments: int) -> np.ndarray:
@@ -42,26 +46,40 @@ class Best:
         self.score = np.full((len(queries), k), -np.iinfo(np.int64).max)
         self.id = np.full((len(queries), k), np.iinfo(np.int64).max)
         self.summary = [summaries(queries.astype(float), s) for s in RESOLUTIONS]
+        self.norm = np.linalg.norm(queries.astype(float), axis=1)
 
     def add(self, vectors: np.ndarray, ids: np.ndarray, rows: np.ndarray) -> None:
-        levels = [summaries(vectors.astype(float), s) for s in RESOLUTIONS]
-        norm = np.sqrt((vectors.astype(float) ** 2).sum(axis=1))
-        for i, query in enumerate(self.queries):
+        for first in range(0, len(ids), BLOCK_VECTORS):
+            block = slice(first, first + BLOCK_VECTORS)
+            self._add_block(vectors[block], ids[block], rows[block])
+
+    def _add_block(self, vectors: np.ndarray, ids: np.ndarray, rows: np.ndarray) -> None:
+        plain = vectors.astype(float)
+        levels, longest = [summaries(plain, s) for s in RESOLUTIONS], np.linalg.norm(plain, axis=1).max()
+        if longest * self.norm.max() < EXACT_SUM:
+            vectors = plain  # the products are the same, and many times faster
+        for first in range(0, len(self.queries), BLOCK_QUERIES):
+            block = slice(first, first + BLOCK_QUERIES)
+            queries, other = self.queries[block].astype(vectors.dtype), rows != self.rows[block, None]
+            bar = self.score[block, -1].copy()
+            empty = self.id[block, -1] == np.iinfo(np.int64).max
+            if empty.any() and other.sum(axis=1).min() > self.k:
+                # Nothing to beat yet: the exact scores of the longest vectors that point the right way set the bar.
+                bounds = np.where(other, self.summary[-1][block] @ levels[-1].T, -np.inf)
+                for i in np.flatnonzero(empty):
+                    bar[i] = (vectors[np.argpartition(-bounds[i], self.k - 1)[: self.k]] @ queries[i]).min()
             # Rounding can lower a bound by far less than one; scores are whole numbers.
-            left = np.flatnonzero(rows != self.rows[i])
+            least = (bar - 1e-6 * (1 + longest * self.norm[block]))[:, None]
+            left = np.arange(len(ids))
             for own, level in zip(self.summary, levels):
-                if self.id[i, -1] == np.iinfo(np.int64).max and len(left) > self.k:
-                    # Nothing to beat yet: the exact scores of the longest vectors that point the right way set the bar.
-                    first = left[np.argpartition(-(levels[-1][left] @ self.summary[-1][i]), self.k - 1)[: self.k]]
-                    bar = (vectors[first] @ query).min()
-                else:
-                    bar = self.score[i, -1]
-                left = left[level[left] @ own[i] >= bar - 1e-6 * (1 + norm[left] * np.linalg.norm(query))]
-            if len(left):
-                score = np.append(self.score[i], vectors[left] @ query)
-                found = np.append(self.id[i], ids[left])
-                order = np.lexsort((found, -score))[: self.k]
-                self.score[i], self.id[i] = score[order], found[order]
+                left = left[(own[block] @ level[left].T >= least).any(axis=0)]
+            scores = queries @ vectors[left].T
+            for i, better in enumerate((scores >= bar[:, None]) & other[:, left], first):
+                if better.any():
+                    score = np.append(self.score[i], scores[i - first, better].astype(np.int64))
+                    found = np.append(self.id[i], ids[left[better]])
+                    order = np.lexsort((found, -score))[: self.k]
+                    self.score[i], self.id[i] = score[order], found[order]
 
 
 def search(

@@ -267,6 +267,22 @@ def test_search_matches_all_products(spark):
     assert sorted(tuple(r)[:4] for r in got.collect()) == sorted(want)
 
 
+@pytest.mark.parametrize("scale", [3, 40_000_000])  # sums beyond 2**53 are no whole numbers in doubles
+def test_best_matches_over_several_batches_and_blocks(scale):
+    rng = np.random.default_rng(7)
+    x = rng.integers(-9, 10, (230, 24)) * scale + rng.integers(0, 2, (230, 24))
+    x[50:90], x[100] = x[10], 0  # equal scores go to the smaller id
+    rows, ids = np.arange(230), rng.permutation(230) // 2
+    asked = rows[: 2 * topk.BLOCK_QUERIES + 5]
+    best = topk.Best(x[asked], asked, 10)
+    for some in np.split(rows, [4, 130]):  # the first batch holds fewer vectors than are asked for
+        best.add(x[some], ids[some], some)
+    for i in asked:
+        score, others = x @ x[i], rows != i
+        order = np.lexsort((ids[others], -score[others]))[:10]
+        assert best.score[i].tolist() == score[others][order].tolist() and best.id[i].tolist() == ids[others][order].tolist()
+
+
 def test_mix_reaches_its_targets(docs, empty):
     taken, shards = mixing.mix(docs, block_words=4)
     rows = taken.collect()
